@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.ml import prepare
-from dugout.ml.model import FEATURES_VECTOR, WinModel, fit_encoding, gbt
+from dugout.ml.model import FEATURES_VECTOR, WinModel, fit_encoding, gbt, sized
 
 GRID = {"learning_rate": (0.01, 0.1), "max_depth": (3, 5), "n_trees": (50, 100)}
 # Ranges of the seeded random search: the backtest ranges, and the retrain ranges.
@@ -75,11 +75,6 @@ def param_map(estimator, candidate: dict) -> dict:
     return {estimator.getParam(n): configured.getOrDefault(n) for n in names}
 
 
-def _sized(df: DataFrame, n_rows: int, rows_per_partition: int = 200_000) -> DataFrame:
-    """Repartition to a partition count proportional to the rows."""
-    return df.repartition(max(1, min(200, math.ceil(n_rows / rows_per_partition))))
-
-
 def cross_validate(train: DataFrame, candidates: list[dict], seed: int = 42, k: int = 3,
                    parallelism: int = DEFAULT_PARALLELISM):
     """Mean k-fold accuracy of every candidate and the best one refitted.
@@ -94,7 +89,7 @@ def cross_validate(train: DataFrame, candidates: list[dict], seed: int = 42, k:
     data = assembler.transform(encoding.transform(
         folded.withColumn("label", F.col("label").cast("double")))).select(
         "label", "fold", FEATURES_VECTOR)
-    data = _sized(data, n_rows).persist()
+    data = sized(data, n_rows).persist()
     estimator = gbt(None, seed)
     maps = [param_map(estimator, c) for c in candidates]
     evaluator = MulticlassClassificationEvaluator(metricName="accuracy", labelCol="label",
