@@ -21,6 +21,7 @@ from dugout.ml.model import WinModel, accuracy, fit_win_model
 from dugout.operators import features as feature_ops
 from dugout.operators import schedule as schedule_ops
 from dugout.operators.games import canonical_games, decided
+from dugout.operators.sql_common import GAMES_CTE
 from dugout.session import scratch_path
 from dugout.sinks.writers import write_mapping_json
 from dugout.sources.tables import read_table
@@ -60,6 +61,23 @@ def encode_categories(spark: SparkSession, base: str, season: int = DEFAULT_SEAS
     return dictionaries
 
 
+def _encode_categories_sql(season: int) -> str:
+    union = "\n  UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS value FROM game_info "
+        f"WHERE date // 10000 < {season}" for c in TEXT_FEATURES)
+    return f"""
+WITH v AS (
+  SELECT DISTINCT column_name, value FROM (
+  {union}) WHERE value IS NOT NULL)
+SELECT column_name, value,
+       CAST(row_number() OVER (PARTITION BY column_name ORDER BY value) - 1 AS INTEGER) AS code
+FROM v
+"""
+
+
+ENCODE_CATEGORIES_SQL = _encode_categories_sql(DEFAULT_SEASON)
+
+
 def stratified_folds(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
     """Decided games in three label-stratified, unshuffled folds."""
     games = decided(canonical_games(read_table(spark, base, "game_logs"))).withColumn(
@@ -68,6 +86,17 @@ def stratified_folds(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
         "game_id", "label", "fold")
 
 
+STRATIFIED_FOLDS_SQL = f"""
+WITH {GAMES_CTE},
+l AS (
+  SELECT game_id, date, CAST(home_score > away_score AS INTEGER) AS label FROM games
+  WHERE home_score IS NOT NULL AND away_score IS NOT NULL)
+SELECT game_id, label,
+       CAST(ntile(3) OVER (PARTITION BY label ORDER BY date, game_id) - 1 AS INTEGER) AS fold
+FROM l
+"""
+
+
 def holdout_split(spark: SparkSession, base: str, test_share: float = 0.2,
                   seed: int = 42) -> DataFrame:
     """Games split into a seeded 80/20 train and test holdout."""
