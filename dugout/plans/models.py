@@ -211,12 +211,15 @@ def _season_fit(train: DataFrame, mode: str, seed: int, n_trials: int, paralleli
 
 def walk_forward(spark: SparkSession, base: str, start: int = BACKTEST_START,
                  end: int = BACKTEST_END, mode: str = "default", model_dir: str | None = None,
-                 seed: int = 42, n_trials: int = 50, season_threads: int = 4,
-                 parallelism: int = 2):
+                 seed: int = 42, n_trials: int = 50, season_threads: int = 8,
+                 parallelism: int = 1):
     """For each season: train on earlier seasons, test on it, save the model.
 
     Returns ``(metrics, predictions)``. The feature rows are computed once
-    and persisted for all seasons; seasons are fitted concurrently.
+    and persisted for all seasons; seasons are fitted concurrently
+    (``season_threads`` seasons at a time, each search with ``parallelism``
+    concurrent candidate fits; about eight fits in flight keep a local
+    scheduler busy without saturating it).
     """
     model_dir = _model_dir(spark, model_dir, f"backtest_{mode}")
     rows = feature_rows(spark, base).persist()
@@ -273,6 +276,18 @@ def backtest_predictions(spark: SparkSession, base: str, **kw) -> DataFrame:
 
 # ---------------------------------------------------------------- next-day scoring
 
+def latest_scorable_run_date(spark: SparkSession, base: str):
+    """The latest run date R whose day R + 1 has listed games starting (UTC)
+    that day with game-information rows; the last polled day otherwise."""
+    entries = schedule_ops.flatten_schedule(read_table(spark, base, "schedule_feeds"))
+    info = read_table(spark, base, "game_info").select("game_id")
+    day = (entries.where(F.to_date("game_datetime") == F.col("target_date"))
+           .join(info, "game_id", "left_semi").agg(F.max("target_date")).first()[0])
+    if day is None:
+        day = entries.agg(F.max("target_date")).first()[0]
+    return day - dt.timedelta(days=1) if day else dt.date.today()
+
+
 def predict_next_day(spark: SparkSession, base: str, run_date=None, model_dir: str | None = None,
                      out_dir: str | None = None, seed: int = 42) -> DataFrame:
     """Home-win probabilities of the games scheduled for ``run_date + 1``.
@@ -282,7 +297,7 @@ def predict_next_day(spark: SparkSession, base: str, run_date=None, model_dir: s
     """
     feeds = read_table(spark, base, "schedule_feeds")
     if run_date is None:
-        run_date = feeds.agg(F.max("target_date")).first()[0] - dt.timedelta(days=1)
+        run_date = latest_scorable_run_date(spark, base)
     target = dt.date.fromisoformat(str(run_date)) + dt.timedelta(days=1)
     day = (schedule_ops.schedule_for_day(feeds, target)
            .where(F.to_date("game_datetime") == F.lit(target)).select("game_id"))
