@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dugout.session import shared_dir
+
 
 def row_numbers(df: DataFrame, order_cols, group_cols=(), name: str = "rn",
                 partitions: int | None = None) -> DataFrame:
@@ -25,6 +27,7 @@ def row_numbers(df: DataFrame, order_cols, group_cols=(), name: str = "rn",
     group_cols, order_cols = list(group_cols), list(order_cols)
     keys = group_cols + order_cols
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shared_dir(df.sparkSession)
     ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
               .withColumn("_part", F.spark_partition_id()).checkpoint(eager=True))
     local = Window.partitionBy("_part", *group_cols).orderBy(*order_cols)

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from dugout.operators.games import canonical_games, decided
 from dugout.operators.sql_common import GAMES_CTE
+from dugout.session import shared_dir
 
 START_RATING = 1500.0
 DEFAULT_K = 25.0
@@ -124,6 +125,7 @@ def elo_across_seasons(spark: SparkSession, game_logs: DataFrame, k: float = DEF
     next step. Each step's output is checkpointed to the shared folder, which
     also cuts the lineage that would otherwise grow with every season.
     """
+    shared_dir(spark)
     games = canonical_games(game_logs).persist()
     seasons = sorted(r["season"] for r in games.select("season").distinct().collect())
     ratings: dict[str, float] = {}

@@ -7,6 +7,8 @@ jobs find a shared folder for checkpoints, stream state and written tables.
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -14,7 +16,9 @@ from pyspark.sql import SparkSession
 # Settings the jobs assume. AQE re-plans joins from measured sizes (a small
 # side becomes a broadcast only after its real size is known), coalesces small
 # shuffle partitions and splits skewed ones; the session time zone is pinned
-# so that date arithmetic on instants means UTC.
+# so that date arithmetic on instants means UTC. Streaming aggregates keep one
+# state row per key with no watermark (late rows must reach old groups), so
+# their state lives in RocksDB rather than on the JVM heap.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -23,6 +27,8 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -41,14 +47,21 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Checkpoints, streaming state and intermediate tables go here so that a
-    lost executor never takes them along. Raises when the setting is absent:
-    a machine-local fallback would silently break on a cluster.
+    lost executor never takes them along. The session's setting is used as
+    is. Only a local-mode session with no setting gets a fresh folder of its
+    own; on a cluster a missing setting is an error, since a machine-local
+    folder would silently break there. The SparkContext's checkpoint folder
+    is pointed at the same place when it has none.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
+        path = os.path.join(tempfile.mkdtemp(prefix="run-"), "checkpoints")
+        spark.conf.set("spark.checkpoint.dir", path)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
