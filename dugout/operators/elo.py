@@ -115,6 +115,24 @@ def elo_final_ratings(game_logs: DataFrame, k: float = DEFAULT_K,
         F.count(F.lit(1)).alias("games"))
 
 
+def elo_rating_history(game_logs: DataFrame, k: float = DEFAULT_K,
+                       hfa: float = DEFAULT_HFA) -> DataFrame:
+    """One row per team and game: its rating before and after the game.
+
+    A long table for charts and error analysis, from the same season Elo run.
+    """
+    games = canonical_games(game_logs)
+    rated = elo_with_post(games, ("season",), k, hfa).join(
+        games.select("game_id", "date", "home_team", "away_team"), "game_id")
+    return rated.select("season", "game_id", "date", F.inline(F.array(
+        F.struct(F.col("home_team").alias("team"), F.col("away_team").alias("opponent"),
+                 F.lit(True).alias("is_home"), F.col("elo_home").alias("rating_before"),
+                 F.col("post_home").alias("rating_after")),
+        F.struct(F.col("away_team").alias("team"), F.col("home_team").alias("opponent"),
+                 F.lit(False).alias("is_home"), F.col("elo_away").alias("rating_before"),
+                 F.col("post_away").alias("rating_after")))))
+
+
 def elo_across_seasons(spark: SparkSession, game_logs: DataFrame, k: float = DEFAULT_K,
                        hfa: float = DEFAULT_HFA) -> DataFrame:
     """Pre-game Elo carried across seasons (every team starts at 1500 once).
@@ -199,6 +217,18 @@ elo AS (
 
 SEASON_ELO_SQL = f"WITH RECURSIVE {elo_ctes_sql('+')}\nSELECT * FROM elo"
 ELO_HOME_EDGE_SQL = f"WITH RECURSIVE {elo_ctes_sql('-')}\nSELECT * FROM elo"
+ELO_RATING_HISTORY_SQL = f"""WITH RECURSIVE {elo_ctes_sql('+')},
+d AS (
+  SELECT e.season, e.game_id, g.date, g.home_team, g.away_team, e.elo_home, e.elo_away,
+         25 * (CASE WHEN g.home_score > g.away_score THEN 1.0 ELSE 0.0 END
+               - 1 / (1 + pow(10, (e.elo_away - e.elo_home + 100) / 400))) AS delta
+  FROM elo e JOIN games g ON g.game_id = e.game_id)
+SELECT season, game_id, date, home_team AS team, away_team AS opponent, TRUE AS is_home,
+       elo_home AS rating_before, elo_home + delta AS rating_after FROM d
+UNION ALL
+SELECT season, game_id, date, away_team, home_team, FALSE,
+       elo_away, elo_away - delta FROM d
+"""
 ELO_PICK_ACCURACY_SQL = f"""WITH RECURSIVE {elo_ctes_sql('+')},
 picks AS (
   SELECT e.season, (1 / (1 + pow(10, (e.elo_away - e.elo_home + 100) / 400)) > 0.5)

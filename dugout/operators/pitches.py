@@ -147,6 +147,36 @@ FROM lagged WHERE lag_days > 1 GROUP BY game_date
 """
 
 
+def pitch_load_lag_profile(pitches: DataFrame, week: int = 7) -> DataFrame:
+    """Per season, how late valid pitch rows load: by the next morning, within
+    a week, later; used to size the window of feature reruns."""
+    lag = F.col("lag_days")
+    rows = with_lag_days(valid_pitches(pitches)).withColumn("season", season_of("game_date"))
+    return (rows.groupBy("season").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(lag <= 1).alias("next_morning"),
+        F.count_if((lag > 1) & (lag <= week)).alias("within_week"),
+        F.count_if(lag > week).alias("later"),
+        F.max(lag).alias("max_lag_days"))
+        .withColumn("share_next_morning", F.col("next_morning") / F.col("rows")))
+
+
+PITCH_LOAD_LAG_PROFILE_SQL = f"""
+WITH {VALID_PITCHES_CTE},
+lagged AS (
+  SELECT CAST(year(game_date) AS INTEGER) AS season,
+         CAST(CAST(timezone('UTC', loaded_at) AS DATE) - game_date AS INTEGER) AS lag_days
+  FROM valid_pitches)
+SELECT season, count(*) AS rows,
+       count(*) FILTER (WHERE lag_days <= 1) AS next_morning,
+       count(*) FILTER (WHERE lag_days > 1 AND lag_days <= 7) AS within_week,
+       count(*) FILTER (WHERE lag_days > 7) AS later,
+       max(lag_days) AS max_lag_days,
+       count(*) FILTER (WHERE lag_days <= 1) / count(*) AS share_next_morning
+FROM lagged GROUP BY season
+"""
+
+
 def late_row_feature_gap(pitches: DataFrame, max_on_time_lag: int = 1) -> DataFrame:
     """Per matchup day with late rows: launch-speed means on time versus all rows."""
     rows = with_lag_days(valid_pitches(pitches)).withColumn(

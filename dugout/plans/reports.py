@@ -67,6 +67,10 @@ def elo_across_seasons(spark: SparkSession, base: str) -> DataFrame:
     return elo.elo_across_seasons(spark, _t(spark, base, "game_logs"))
 
 
+def elo_rating_history(spark: SparkSession, base: str) -> DataFrame:
+    return elo.elo_rating_history(_t(spark, base, "game_logs"))
+
+
 def elo_pick_accuracy(spark: SparkSession, base: str) -> DataFrame:
     return elo.elo_pick_accuracy(_t(spark, base, "game_logs"))
 
@@ -101,6 +105,10 @@ def late_pitch_rows(spark: SparkSession, base: str) -> DataFrame:
     return pitches.late_pitch_rows(_t(spark, base, "pitches"))
 
 
+def pitch_load_lag_profile(spark: SparkSession, base: str) -> DataFrame:
+    return pitches.pitch_load_lag_profile(_t(spark, base, "pitches"))
+
+
 def late_row_feature_gap(spark: SparkSession, base: str) -> DataFrame:
     return pitches.late_row_feature_gap(_t(spark, base, "pitches"))
 
