@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dugout.ml.model import WinModel, fit_win_model
 from dugout.plans import models, pipelines
 from dugout.sinks.writers import load_mapping_json, write_mapping_json
-from dugout.sources.tables import read_table
+
 
 
 def test_backfill_rerun_and_partial_range(spark, sf001, workdir):
