@@ -7,7 +7,7 @@ team. It runs as a grouped map (``applyInPandas``): one group per rating scope
 Only the seven columns the loop reads are sent to Python, so a group costs
 about 60 bytes per game. Seasons run in parallel on different executors.
 
-Rules (the reference's formula, kept as is):
+Rules:
   E = 1 / (1 + 10 ** ((R_away - R_home + hfa) / 400))
   S = 1 if home_score > away_score else 0 (ties and missing scores are losses)
   home gains k * (S - E); away loses the same amount.
@@ -184,7 +184,7 @@ def elo_pick_accuracy(game_logs: DataFrame, k: float = DEFAULT_K,
 
 
 def elo_ctes_sql(hfa_sign: str = "+") -> str:
-    """Reference SQL: the CTEs (after ``WITH RECURSIVE``) defining ``games``
+    """Expected-result SQL: the CTEs (after ``WITH RECURSIVE``) defining ``games``
     and ``elo(season, game_id, elo_home, elo_away)``, season Elo computed by a
     recursive walk that carries each season's ratings as a list."""
     return f"""{GAMES_CTE},

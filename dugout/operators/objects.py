@@ -37,7 +37,7 @@ def route_raw_objects(objects: DataFrame, prefix: str = "raw/") -> DataFrame:
 
 
 def route_raw_objects_sql(prefix: str = "raw/") -> str:
-    """Reference SQL of ``route_raw_objects``."""
+    """Expected-result SQL of ``route_raw_objects``."""
     n = len(prefix)
     return f"""
 WITH k AS (

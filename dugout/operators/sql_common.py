@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL (DuckDB dialect) that the tests run.
+"""Shared pieces of the expected-result SQL (DuckDB dialect) that the tests run.
 
 Each query module carries a ``*_SQL`` constant stating, in plain SQL over the
 raw tables, what the query returns; these fragments are the parts the

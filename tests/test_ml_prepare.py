@@ -11,13 +11,13 @@ from tests.oracle import assert_same, duck
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_encode_categories_matches_reference_sql(spark, folder):
+def test_encode_categories_matches_expected_sql(spark, folder):
     base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same(models.encode_categories(spark, base), duck(base), models.ENCODE_CATEGORIES_SQL)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_stratified_folds_match_reference_sql(spark, folder):
+def test_stratified_folds_match_expected_sql(spark, folder):
     base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same(models.stratified_folds(spark, base), duck(base), models.STRATIFIED_FOLDS_SQL)
 
