@@ -183,40 +183,58 @@ def elo_pick_accuracy(game_logs: DataFrame, k: float = DEFAULT_K,
         "accuracy", F.col("correct") / F.col("games"))
 
 
-def elo_ctes_sql(hfa_sign: str = "+") -> str:
-    """Expected-result SQL: the CTEs (after ``WITH RECURSIVE``) defining ``games``
-    and ``elo(season, game_id, elo_home, elo_away)``, season Elo computed by a
-    recursive walk that carries each season's ratings as a list."""
+def elo_ctes_sql(hfa_sign: str = "+", scope: str = "season") -> str:
+    """Expected-result SQL: the CTEs (after ``WITH RECURSIVE``) defining
+    ``games``, ``teams``, ``walk`` and ``elo(season, game_id, elo_home,
+    elo_away)``. Elo is computed by a recursive walk over the games of each
+    rating scope (``scope`` is an expression over ``games``: the season, or a
+    constant for one history), carrying the scope's ratings as a list; each
+    ``walk`` row holds the ratings after its game."""
     return f"""{GAMES_CTE},
+scoped AS (SELECT *, {scope} AS scope FROM games),
 teams AS (
-  SELECT season, team, CAST(row_number() OVER (PARTITION BY season ORDER BY team) AS INTEGER) AS ti
-  FROM (SELECT season, home_team AS team FROM games UNION SELECT season, away_team FROM games)),
+  SELECT scope, team, CAST(row_number() OVER (PARTITION BY scope ORDER BY team) AS INTEGER) AS ti
+  FROM (SELECT scope, home_team AS team FROM scoped UNION SELECT scope, away_team FROM scoped)),
 ordered AS (
-  SELECT g.season, g.game_id, th.ti AS hi, ta.ti AS ai,
+  SELECT g.scope, g.season, g.game_id, th.ti AS hi, ta.ti AS ai,
          CASE WHEN g.home_score > g.away_score THEN 1.0 ELSE 0.0 END AS s,
-         row_number() OVER (PARTITION BY g.season ORDER BY g.date, g.game_id) AS rn
-  FROM games g
-  JOIN teams th ON th.season = g.season AND th.team = g.home_team
-  JOIN teams ta ON ta.season = g.season AND ta.team = g.away_team),
-sizes AS (SELECT season, count(*) AS n FROM teams GROUP BY season),
+         row_number() OVER (PARTITION BY g.scope ORDER BY g.date, g.game_id) AS rn
+  FROM scoped g
+  JOIN teams th ON th.scope = g.scope AND th.team = g.home_team
+  JOIN teams ta ON ta.scope = g.scope AND ta.team = g.away_team),
+sizes AS (SELECT scope, count(*) AS n FROM teams GROUP BY scope),
 walk AS (
-  SELECT season, CAST(0 AS BIGINT) AS rn, list_transform(range(n), lambda x: 1500.0::DOUBLE) AS r,
-         CAST(NULL AS BIGINT) AS game_id, CAST(NULL AS DOUBLE) AS eh, CAST(NULL AS DOUBLE) AS ea
+  SELECT scope, CAST(0 AS BIGINT) AS rn, list_transform(range(n), lambda x: 1500.0::DOUBLE) AS r,
+         CAST(NULL AS INTEGER) AS season, CAST(NULL AS BIGINT) AS game_id,
+         CAST(NULL AS DOUBLE) AS eh, CAST(NULL AS DOUBLE) AS ea
   FROM sizes
   UNION ALL
-  SELECT w.season, o.rn,
+  SELECT w.scope, o.rn,
          list_transform(w.r, lambda v, i:
            CASE WHEN i = o.hi THEN v + 25 * (o.s - 1 / (1 + pow(10, (w.r[o.ai] - w.r[o.hi] {hfa_sign} 100) / 400)))
                 WHEN i = o.ai THEN v - 25 * (o.s - 1 / (1 + pow(10, (w.r[o.ai] - w.r[o.hi] {hfa_sign} 100) / 400)))
                 ELSE v END),
-         o.game_id, w.r[o.hi], w.r[o.ai]
-  FROM walk w JOIN ordered o ON o.season = w.season AND o.rn = w.rn + 1),
+         o.season, o.game_id, w.r[o.hi], w.r[o.ai]
+  FROM walk w JOIN ordered o ON o.scope = w.scope AND o.rn = w.rn + 1),
 elo AS (
   SELECT season, game_id, eh AS elo_home, ea AS elo_away FROM walk WHERE game_id IS NOT NULL)"""
 
 
 SEASON_ELO_SQL = f"WITH RECURSIVE {elo_ctes_sql('+')}\nSELECT * FROM elo"
 ELO_HOME_EDGE_SQL = f"WITH RECURSIVE {elo_ctes_sql('-')}\nSELECT * FROM elo"
+ELO_ACROSS_SEASONS_SQL = f"WITH RECURSIVE {elo_ctes_sql('+', '0')}\nSELECT * FROM elo"
+ELO_FINAL_RATINGS_SQL = f"""WITH RECURSIVE {elo_ctes_sql('+')},
+last AS (
+  SELECT w.scope, w.r FROM walk w
+  JOIN (SELECT scope, max(rn) AS rn FROM walk GROUP BY scope) m ON m.scope = w.scope AND m.rn = w.rn),
+played AS (
+  SELECT season, team, count(*) AS games
+  FROM (SELECT season, home_team AS team FROM games UNION ALL SELECT season, away_team FROM games)
+  GROUP BY season, team)
+SELECT t.scope AS season, t.team, l.r[t.ti] AS final_elo, p.games
+FROM teams t JOIN last l ON l.scope = t.scope
+JOIN played p ON p.season = t.scope AND p.team = t.team
+"""
 ELO_RATING_HISTORY_SQL = f"""WITH RECURSIVE {elo_ctes_sql('+')},
 d AS (
   SELECT e.season, e.game_id, g.date, g.home_team, g.away_team, e.elo_home, e.elo_away,
