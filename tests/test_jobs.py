@@ -68,6 +68,7 @@ def _write_tables(spark, folder, **tables):
         df.write.mode("overwrite").parquet(os.path.join(folder, f"{name}.parquet"))
 
 
+# Schedule polls below are made up for the test.
 def _payload(games):
     return json.dumps({"dates": [{"date": "x", "games": games}]})
 

@@ -38,6 +38,7 @@ def test_park_factors_csv_declared_schema(spark, workdir):
 
 
 def test_copy_routed_objects(spark, workdir):
+    # Object names and contents made up for the test.
     src = os.path.join(workdir, "src")
     names = ["raw/2015/gameinfo.CSV", "raw/misc/a.csv", "raw/2015.csv", "raw/a.txt"]
     for n in names:
