@@ -32,15 +32,35 @@ DEFAULT_CONF = {
 }
 
 
+# On a cluster, shuffles start with many partitions and AQE coalesces them to
+# the advisory size: AQE can merge small partitions but does not split large
+# ones (except skewed join keys), so the initial count must fit the largest
+# stage, not the smallest.
+CLUSTER_CONF = {
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+}
+
+
 def build_session(app_name: str = "dugout", master: str | None = None,
                   extra_conf: dict[str, str] | None = None) -> SparkSession:
-    """Return a session with the package's default settings applied."""
+    """Return a session with the package's default settings applied.
+
+    Cluster sessions (any master but ``local``) also get ``CLUSTER_CONF``
+    unless ``extra_conf`` sets those keys.
+    """
+    extra_conf = extra_conf or {}
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(extra_conf or {})}.items():
+    for key, value in {**DEFAULT_CONF, **extra_conf}.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if not spark.sparkContext.master.startswith("local"):
+        for key, value in CLUSTER_CONF.items():
+            if key not in extra_conf:
+                spark.conf.set(key, value)
+    return spark
 
 
 def shared_dir(spark: SparkSession) -> str:
