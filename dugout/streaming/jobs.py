@@ -89,6 +89,33 @@ def current_rows(log: DataFrame, key_cols) -> DataFrame:
     return joined.where(F.col(BATCH_COL) == F.col("_latest")).drop(BATCH_COL, "_latest")
 
 
+def snapshot_change_log(spark: SparkSession, log_path: str, snapshot_path: str,
+                        key_cols) -> int:
+    """Write the current rows of a change log as a snapshot; returns the
+    latest batch id it covers.
+
+    Reading the snapshot plus the batches after it (``current_rows_since``)
+    gives the same table as reading the whole log, so the merge on read no
+    longer grows with the stream's age. Nothing is deleted here; batches at
+    or below the returned id may be dropped by whoever owns the log.
+    """
+    log = spark.read.parquet(log_path)
+    upto = log.agg(F.max(BATCH_COL)).first()[0]
+    current = current_rows(log.where(F.col(BATCH_COL) <= upto), key_cols)
+    current.withColumn(BATCH_COL, F.lit(upto).cast("long")).write.mode(
+        "overwrite").parquet(snapshot_path)
+    return int(upto)
+
+
+def current_rows_since(spark: SparkSession, log_path: str, snapshot_path: str,
+                       key_cols) -> DataFrame:
+    """Current rows from a snapshot plus the log batches written after it."""
+    snapshot = spark.read.parquet(snapshot_path)
+    upto = snapshot.agg(F.max(BATCH_COL)).first()[0]
+    newer = spark.read.parquet(log_path).where(F.col(BATCH_COL) > F.lit(upto))
+    return current_rows(snapshot.unionByName(newer.select(*snapshot.columns)), key_cols)
+
+
 def _paths(spark: SparkSession, root: str | None, name: str) -> tuple[str, str]:
     root = root.rstrip("/") if root else scratch_path(spark, name)
     return f"{root}/output", f"{root}/checkpoint"

@@ -74,3 +74,15 @@ def test_stream_schedule_upsert_restart(spark, sf001, workdir):
     landing = land(os.path.join(workdir, "landing"), sf001, "schedule_feeds")
     got = run_with_restart(jobs.stream_schedule_upsert, spark, landing, os.path.join(workdir, "s"))
     same(got, schedule.schedule_upsert(read_table(spark, sf001, "schedule_feeds")))
+
+
+def test_snapshot_of_change_log_gives_same_current_rows(spark, sf001, workdir):
+    landing = land(os.path.join(workdir, "landing"), sf001, "pitches")
+    root = os.path.join(workdir, "s")
+    jobs.stream_batted_ball_averages(spark, landing, root, max_files_per_trigger=1,
+                                     stop_after_batches=2)
+    log = os.path.join(root, "output", "means_log")
+    snap = os.path.join(workdir, "snapshot")
+    jobs.snapshot_change_log(spark, log, snap, jobs.MEANS_KEY)
+    full = jobs.stream_batted_ball_averages(spark, landing, root, max_files_per_trigger=1)
+    same(jobs.current_rows_since(spark, log, snap, jobs.MEANS_KEY), full)
