@@ -2,10 +2,10 @@
 
 Training counts n-grams of whole texts in the tasks that read them and deals
 the counts out by first word. Each group becomes one trie file in the shared
-folder: a level for each length, whose keys are the parent's place followed by
-a hash of the next word. Keys rise along the level, so pointers and children
-are one monotone sequence, and a child is found by a successor search within
-its context. Levels carry quantised discounted probabilities and back-off
+folder with a level for each length. Monotone pointers say where an entry's
+children lie in the next level. A child's key is its place among them as the
+next word's hash foretells it, so keys rise evenly along the level and a child
+is found by a short successor search within its context. Levels carry quantised discounted probabilities and back-off
 weights. Scoring tasks map the files and look up all n-grams of a batch.
 """
 
@@ -22,6 +22,8 @@ from dugout.llm.texts import (lower_ascii, read_documents, slices, text_bytes, t
                               word_hashes)
 from dugout.session import scratch_path
 
+# The longest n-grams: 2 or 3. Three words double the disk that counts and tries take.
+ORDER = 2
 DISCOUNT = 0.75
 # Log10 of probabilities and weights is kept in steps of this size, one byte each.
 STEP = 1 / 32
@@ -48,10 +50,12 @@ def token_rows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def following(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The next two tokens of each token as 32 bits each, 0 past the text's end."""
+    """The next ``ORDER - 1`` tokens of each token as 32 bits each, 0 past the text's end."""
     short = np.maximum(tokens >> HALF, np.uint64(1))
     left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(tokens)) - 1
     one = np.where(left >= 1, np.append(short[1:], np.uint64(0)), np.uint64(0))
+    if ORDER < 3:
+        return one << HALF
     two = np.where(left >= 2, np.append(short[2:], np.zeros(2, np.uint64))[:len(tokens)], np.uint64(0))
     return one << HALF | two
 
@@ -110,25 +114,34 @@ def quantised(values: np.ndarray) -> np.ndarray:
     return np.clip(np.ceil(-np.log10(values) / STEP - 1e-9), 0, 255).astype(np.uint8)
 
 
+def child_key(pointers: np.ndarray, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """A child's key: the range of its parent's children, scaled by the hash of
+    the child's word."""
+    start = pointers[parents].astype(np.uint64)
+    return (start << HALF) + words * (pointers[parents + 1] - start)
+
+
 def build_trie(first: np.ndarray, tail: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
     """Levels of one group from its sorted distinct n-grams."""
     arrays: dict[str, np.ndarray] = {}
-    keys, universe, owner = first, 1 << 64, None
+    keys, owner = first, None
     for level in (1, 2, 3):
         new = np.ones(len(keys), bool)
         new[1:] = keys[1:] != keys[:-1]
         at = np.flatnonzero(new)
         total = np.add.reduceat(counts, at) if len(at) else np.zeros(0, np.int64)
-        arrays |= {f"{name}{level}": a for name, a in elias_fano.pack(keys[at], universe).items()}
         if level == 1:
-            arrays["count"] = total
+            arrays["count"], coded, universe = total, keys[at], 1 << 64
         else:
             parents = len(arrays[f"weight{level - 1}"])
             of = owner[at]
             seen = np.bincount(of, total, parents)
             kinds = np.bincount(of, minlength=parents)
+            pointers = arrays[f"children{level - 1}"] = np.concatenate([[0], np.cumsum(kinds)]).astype(np.uint32)
+            coded, universe = child_key(pointers, of, keys[at] & np.uint64(0xFFFFFFFF)), max(1, len(at)) << 32
             arrays[f"weight{level - 1}"] = quantised(np.where(seen > 0, DISCOUNT * kinds / np.maximum(seen, 1), 1.0))
             arrays[f"share{level}"] = quantised((total - DISCOUNT) / seen[of])
+        arrays |= {f"{name}{level}": a for name, a in elias_fano.pack(coded, universe).items()}
         if level == 3:
             break
         arrays[f"weight{level}"] = np.zeros(len(at), np.uint8)
@@ -136,7 +149,7 @@ def build_trie(first: np.ndarray, tail: np.ndarray, counts: np.ndarray) -> dict[
         word = tail >> HALF if level == 1 else tail & np.uint64(0xFFFFFFFF)
         real = word > 0
         owner, tail, counts, word = place[real], tail[real], counts[real], word[real]
-        keys, universe = owner.astype(np.uint64) << HALF | word, max(1, len(at)) << 32
+        keys = owner.astype(np.uint64) << HALF | word
     return arrays
 
 
@@ -196,11 +209,12 @@ def look_up(model: NgramModel, tries: dict, tokens: np.ndarray, sizes: np.ndarra
         place = elias_fano.find(levels[0], tokens[at])
         at, place = at[place >= 0], place[place >= 0]
         count[at], weight[0, at] = whole["count"][place], real(whole["weight1"][place])
-        for level, word in ((2, tail[at] >> HALF), (3, None)):
-            if level == 3:
-                word = tail[at] & np.uint64(0xFFFFFFFF)
-            found = elias_fano.find(levels[level - 1], place.astype(np.uint64) << HALF | word)
-            found[word == 0] = -1
+        for level in range(2, ORDER + 1):
+            word = tail[at] >> HALF if level == 2 else tail[at] & np.uint64(0xFFFFFFFF)
+            pointers = whole[f"children{level - 1}"]
+            some = (word > 0) & (pointers[place + 1] > pointers[place])
+            at, place, word = at[some], place[some], word[some]
+            found = elias_fano.find(levels[level - 1], child_key(pointers, place, word))
             at, place = at[found >= 0], found[found >= 0]
             share[level - 2, at + level - 1] = real(whole[f"share{level}"][place])
             if level == 2:

@@ -10,6 +10,7 @@ without its neighbours, and every block carries a checksum.
 
 from __future__ import annotations
 
+import functools
 import os
 import zlib
 
@@ -37,7 +38,7 @@ class ByteBpe:
     once. Texts with special strings or with white space after a space go to
     the library whole."""
 
-    MOST = 500_000
+    MOST = 1_000_000
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -73,6 +74,12 @@ class ByteBpe:
         return out
 
 
+@functools.cache
+def byte_bpe(definition: str) -> ByteBpe:
+    """One encoder for all tasks of a Python worker, which thus share its memory."""
+    return ByteBpe(definition)
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str,
                       id_column: str = "doc_id", text_column: str = "text") -> None:
     """Encode every text, append id 0 to each, and write the file set to ``path``.
@@ -86,7 +93,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str,
     order = ("id", F.xxhash64("text"))
 
     def frames(batches):
-        bpe, shard = ByteBpe(definition.value), TaskContext.get().partitionId()
+        bpe, shard = byte_bpe(definition.value), TaskContext.get().partitionId()
         frame = before = size = 0
         held: list[tuple[int | None, bytes]] = []
         for batch in slices(batches):
