@@ -108,6 +108,12 @@ def stratified_folds(df: DataFrame, order_cols=("date", "game_id"), label: str =
             .withColumn(name, fold.cast("int")).drop("_rn", "_n"))
 
 
+def settled_columns(df: DataFrame) -> list[str]:
+    """Columns whose values don't depend on how rows were partitioned: all but
+    the batted-ball means, whose last digits follow the order of addition."""
+    return [c for c in df.columns if not c.startswith("avg_")]
+
+
 def holdout_split(df: DataFrame, key_cols, test_share: float = 0.2, seed: int = 42,
                   name: str = "side") -> DataFrame:
     """Seeded ``train``/``test`` sides with exactly ``ceil(test_share * n)`` test rows.

@@ -59,10 +59,10 @@ def random_candidates(n_trials: int, ranges: dict, seed: int = 42) -> list[dict]
 def with_folds(rows: DataFrame, k: int = 3) -> DataFrame:
     """Label-stratified unshuffled folds over ``(game_date, game_id)`` order.
 
-    A whole-row hash breaks ties between rows of the same game (restated
+    A hash of the settled columns breaks ties between rows of the same game (restated
     game information), so the order and the folds are deterministic.
     """
-    tie = F.xxhash64(*[F.col(c) for c in rows.columns])
+    tie = F.xxhash64(*prepare.settled_columns(rows))
     keyed = rows.withColumn("_tie", tie)
     numbered = prepare.stratified_folds(keyed, ("game_date", "game_id", "_tie"), k=k)
     return numbered.drop("_tie")

@@ -129,7 +129,7 @@ def train_holdout(spark: SparkSession, base: str, query: str | None = None,
     """
     rows = spark.sql(query) if query else _trainable(feature_rows(spark, base))
     prepare.require_label(rows)
-    split = prepare.holdout_split(rows, rows.columns, test_share, seed).persist()
+    split = prepare.holdout_split(rows, prepare.settled_columns(rows), test_share, seed).persist()
     train = split.where(F.col("side") == "train").drop("side")
     test = split.where(F.col("side") == "test").drop("side")
     model = fit_win_model(train, params, seed)

@@ -1,7 +1,7 @@
 """Structured Streaming jobs over landed table files.
 
-Sources are file streams over a landing folder (one or more Parquet files
-per load); ``pathGlobFilter`` picks one table's files out of a shared folder.
+Sources are file streams over a landing folder (one or more Parquet files or
+folders per load); a path pattern picks one table's loads out of a shared folder.
 Results are kept current without a lateness cut-off, because late pitch rows
 and late game results must still reach old groups:
 
@@ -40,15 +40,15 @@ def table_stream(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the files of table ``name`` landing in ``folder``.
 
-    Files named ``<name>.parquet`` or ``<name>-*.parquet`` count as loads of
-    the table; the schema is taken from the landed files once.
+    ``<name>.parquet`` and ``<name>-*.parquet`` count as loads of the table,
+    each a single file or a folder of part files; the schema is taken from
+    the landed files once.
     """
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}*.parquet").schema
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    loads = f"{folder.rstrip('/')}/{name}{{,-*}}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(loads).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(loads)
 
 
 def _run(query_builder, checkpoint: str, stop_after_batches: int | None = None):
@@ -208,9 +208,11 @@ def stream_game_features(spark: SparkSession, source: str, root: str | None = No
     means = _streaming_means(table_stream(spark, source, "pitches", max_files_per_trigger))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         touched = games.join(batch.select(*MEANS_KEY), list(MEANS_KEY), "left_semi")
         rows = feature_ops.attach_features(touched, batch, park_factors)
         write_batch(rows, batch_id, f"{out}/features_log")
+        batch.unpersist()
 
     _run(means.writeStream.outputMode("update").foreachBatch(upsert), ck, stop_after_batches)
     log = read_log(spark, f"{out}/features_log")
@@ -242,12 +244,13 @@ def stream_elo_updates(spark: SparkSession, source: str, root: str | None = None
     logs = table_stream(spark, source, "game_logs", max_files_per_trigger)
 
     def restate(batch: DataFrame, batch_id: int) -> None:
-        landed = batch.withColumn("season", season_of("date"))
-        write_batch(landed, batch_id, f"{out}/landed")
+        landed = batch.withColumn("season", season_of("date")).persist()
+        write_batch(landed, batch_id, f"{out}/landed", ["season"])
         seasons = [r["season"] for r in landed.select("season").distinct().collect()]
         history = spark.read.parquet(f"{out}/landed").where(F.col("season").isin(seasons))
         ratings = elo_ops.season_elo(history.drop("season", BATCH_COL))
         write_batch(ratings, batch_id, f"{out}/ratings_log")
+        landed.unpersist()
 
     _run(logs.writeStream.foreachBatch(restate), ck, stop_after_batches)
     log = read_log(spark, f"{out}/ratings_log")

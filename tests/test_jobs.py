@@ -52,7 +52,7 @@ def test_append_pitch_day_modes(spark, sf001, workdir):
 
 def test_daily_features_append_and_replace(spark, sf001, workdir):
     out = os.path.join(workdir, "features")
-    day = "2016-05-14"
+    one = ("2016-05-14", "2016-05-14")
     days = spark.read.parquet(f"{sf001}/game_info.parquet").where(
         F.col("date").between(20160501, 20160531)).count()
     pipelines.daily_features_job(spark, sf001, "2016-05-01", "2016-05-31", "append", out)
@@ -60,7 +60,14 @@ def test_daily_features_append_and_replace(spark, sf001, workdir):
     assert spark.read.parquet(out).count() == 2 * days
     pipelines.daily_features_job(spark, sf001, "2016-05-01", "2016-05-31", "replace", out)
     assert spark.read.parquet(out).count() == days
-    assert day
+    before = spark.read.parquet(out).where("game_date <> '2016-05-14'").count()
+    pipelines.daily_features_job(spark, sf001, *one, "append", out)
+    got = pipelines.daily_features_job(spark, sf001, *one, "replace", out)
+    assert got.count() == days - before
+    assert spark.read.parquet(out).where("game_date <> '2016-05-14'").count() == before
+    none = pipelines.daily_features_job(spark, sf001, "1990-01-01", "1990-01-02", "append",
+                                        os.path.join(workdir, "none"))
+    assert none.count() == 0 and "park_factor" in none.columns
 
 
 def _write_tables(spark, folder, **tables):

@@ -54,6 +54,18 @@ def test_stream_batted_ball_averages_restart(spark, sf001, workdir):
     same(got, pitches.batted_ball_averages(read_table(spark, sf001, "pitches")))
 
 
+def test_streams_read_tables_stored_as_folders(spark, sf001, workdir):
+    for name in ("pitches", "schedule_feeds", "game_logs"):
+        read_table(spark, sf001, name).repartition(3).write.parquet(os.path.join(workdir, f"{name}.parquet"))
+    read_table(spark, sf001, "pitches").limit(5).write.parquet(os.path.join(workdir, "pitches_old.parquet"))
+    same(jobs.stream_batted_ball_averages(spark, workdir, os.path.join(workdir, "a")),
+         pitches.batted_ball_averages(read_table(spark, sf001, "pitches")))
+    same(jobs.stream_schedule_upsert(spark, workdir, os.path.join(workdir, "b")),
+         schedule.schedule_upsert(read_table(spark, sf001, "schedule_feeds")))
+    same(jobs.stream_elo_updates(spark, workdir, os.path.join(workdir, "c")),
+         elo.season_elo(read_table(spark, sf001, "game_logs")))
+
+
 def test_stream_game_features_restart(spark, sf001, workdir):
     landing = land(os.path.join(workdir, "landing"), sf001, "pitches")
     got = run_with_restart(jobs.stream_game_features, spark, landing, os.path.join(workdir, "s"),
