@@ -32,7 +32,8 @@ SENSITIVE = {"password": 3, "passwd": 3, "passphrase": 3, "pwd": 3, "pass": 2, "
              "credential": 3, "credentials": 3, "private": 2, "auth": 2, "signing": 2, "encryption": 2, "access": 1, "api": 1,
              "key": 1, "salt": 1}
 MIN_SCORE = 5.0
-MIN_LITERAL = 8
+# Characters of a value taken for a secret; the longest private keys are shorter.
+MIN_LITERAL, MAX_LITERAL = 8, 16_384
 STUBS = re.compile(r"(?i)^(?:change_?me|your[_-].*|example.*|placeholder|none|null|true|false|x{4,}|\*+|<.*>|\$\{.*\}|%\(.*\)s)$")
 
 SIGN = re.compile(r":=|=>|=(?!=)|:(?![:/])")
@@ -63,24 +64,25 @@ def name_before(text: str, end: int) -> str:
 
 def assignments(text: str):
     """(name, literals) in order; literals are (start, end) of the quoted or bare
-    parts that make up the value, through constants assigned before."""
+    parts that make up the value, each once, through constants assigned before.
+    A value of over ``MAX_LITERAL`` characters is a text and is left out, so names
+    that grow by themselves stay bounded."""
     constants: dict[str, list[tuple[int, int]]] = {}
     for sign in SIGN.finditer(text):
         name = name_before(text, sign.start())
         if not name:
             continue
-        parts, at = [], sign.end()
-        while m := VALUE.match(text, at):
-            if m[3] is not None:
-                parts += constants.get(m[3], [])
-            else:
-                parts.append(m.span(m.lastindex))
+        parts, size, at = [], 0, sign.end()
+        while size <= MAX_LITERAL and (m := VALUE.match(text, at)):
+            more = constants.get(m[3], []) if m[3] is not None else [m.span(m.lastindex)]
+            parts += more
+            size += sum(b - a for a, b in more)
             joined = PLUS.match(text, m.end())
             if not joined:
                 break
             at = joined.end()
-        if parts:
-            constants[name] = parts
+        if 0 < size <= MAX_LITERAL:
+            constants[name] = parts = [(a, b) for a, b in dict.fromkeys(parts) if a < b]
             yield name, parts
 
 
