@@ -147,9 +147,10 @@ def simhash_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 def first_of_each_group(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """``docs`` without near-duplicates: the row with the smallest id of each
-    component stays. Rows that share an id count as one document; rows without
-    an id stay."""
-    extra = simhash_groups(docs, id_column).filter(F.col(id_column) != F.col("component_id")).select(id_column)
+    component stays. Rows that share an id stay or go together, and stay if one
+    of them is the first of its group; rows without an id stay."""
+    first = F.bool_or(F.col(id_column) == F.col("component_id"))
+    extra = simhash_groups(docs, id_column).groupBy(id_column).agg(first.alias("first")).filter("not first").select(id_column)
     return docs.join(extra, id_column, "left_anti").select(docs.columns)
 
 
