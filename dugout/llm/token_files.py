@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import zlib
 
 import numpy as np
@@ -31,14 +32,16 @@ FRAMES = ("shard INT, frame INT, before BIGINT, doc_ids ARRAY<BIGINT>, lengths A
 
 
 class ByteBpe:
-    """The tokenizers library on texts, with a bounded memory of past words.
+    """The tokenizers library on texts, with a bounded memory of past pieces.
 
-    A byte-level BPE never joins what stands before a single space with what
-    follows, so a text is encoded space by space and each distinct piece only
-    once. Texts with special strings or with white space after a space go to
-    the library whole."""
+    A byte-level BPE never joins a word and the one space before it with what
+    comes before or after, and treats other white space likewise, so each
+    distinct piece of a text is encoded only once. Texts with special strings,
+    or with signs that only Python takes for white space, go to the library whole."""
 
-    MOST = 1_000_000
+    # A word up to ASCII punctuation other than an apostrophe, else all up to white space.
+    PIECE = re.compile(r" ?(?:[^\W_]++(?=[\s!-&(-/:-@\[-`{-~]|\Z)|\S+)|\s+(?!\S)|\s+")
+    MOST = 16_000_000  # characters remembered
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -47,8 +50,9 @@ class ByteBpe:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.odd = [*"\x1c\x1d\x1e\x1f", *(t.content for t in self.tokenizer.get_added_tokens_decoder().values())]
         self.known: dict[str, bytes] = {}
+        self.held = 0
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -56,22 +60,16 @@ class ByteBpe:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        if len(self.known) > self.MOST:
+        if self.held > self.MOST:
             self.known.clear()
-        known, pieces = self.known, [t.split(" ") for t in texts]
-        new = list(set().union(*(p[1:] for p in pieces)) - known.keys())
-        plain = [w for w in new if w and not w[0].isspace() and not any(s in w for s in self.special)]
-        known.update(zip(plain, self._ids([" " + w for w in plain])))
-        out = self._ids([p[0] for p in pieces])
-        whole = []
-        for k, p in enumerate(pieces):
-            try:
-                out[k] += b"".join(map(known.__getitem__, p[1:]))
-            except KeyError:
-                whole.append(k)
-        for k, ids in zip(whole, self._ids([texts[k] for k in whole])):
-            out[k] = ids
-        return out
+            self.held = 0
+        odd = [any(s in t for s in self.odd) for t in texts]
+        pieces = [[] if o else self.PIECE.findall(t) for t, o in zip(texts, odd)]
+        new = list(set().union(*pieces) - self.known.keys())
+        self.known.update(zip(new, self._ids(new)))
+        self.held += sum(map(len, new))
+        whole = iter(self._ids([t for t, o in zip(texts, odd) if o]))
+        return [next(whole) if o else b"".join(map(self.known.__getitem__, p)) for p, o in zip(pieces, odd)]
 
 
 @functools.cache
