@@ -23,7 +23,7 @@ from dugout.operators import schedule as schedule_ops
 from dugout.operators.games import canonical_games, decided
 from dugout.operators.sql_common import GAMES_CTE
 from dugout.session import scratch_path
-from dugout.sinks.writers import write_mapping_json
+from dugout.sinks.writers import write_json_records, write_mapping_json
 from dugout.sources.tables import read_table
 
 TEXT_FEATURES = ("gid", "visteam", "hometeam", "site", "starttime", "daynight", "gametype",
@@ -51,14 +51,13 @@ def _model_dir(spark: SparkSession, model_dir: str | None, name: str) -> str:
 
 def encode_categories(spark: SparkSession, base: str, season: int = DEFAULT_SEASON,
                       model_dir: str | None = None) -> DataFrame:
-    """Text-feature dictionaries fitted on game information before ``season``;
-    saved under ``model_dir/dictionaries`` when a folder is given."""
+    """Text-feature dictionaries fitted on game information before ``season``,
+    saved under ``model_dir/dictionaries`` and read back from there."""
     info = read_table(spark, base, "game_info").where(
         (F.col("date") / 10000).cast("int") < season)
-    dictionaries = prepare.fit_dictionaries(info, TEXT_FEATURES)
-    if model_dir:
-        dictionaries.write.mode("overwrite").parquet(f"{model_dir.rstrip('/')}/dictionaries")
-    return dictionaries
+    path = f"{_model_dir(spark, model_dir, 'model')}/dictionaries"
+    prepare.fit_dictionaries(info, TEXT_FEATURES).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def _encode_categories_sql(season: int) -> str:
@@ -142,23 +141,20 @@ def train_holdout(spark: SparkSession, base: str, query: str | None = None,
                                  "n_train BIGINT, n_test BIGINT, accuracy DOUBLE")
 
 
-def ensure_model(spark: SparkSession, base: str, model_dir: str, seed: int = 42) -> WinModel:
-    """The model saved in ``model_dir``; a default model fitted on all
-    feature rows is saved there first when the folder holds none."""
-    try:
-        return WinModel.load(spark, model_dir)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-    model = fit_win_model(_trainable(feature_rows(spark, base)), None, seed)
-    model.save(model_dir)
-    return WinModel.load(spark, model_dir)
+def train_model(spark: SparkSession, base: str, model_dir: str | None = None, seed: int = 42) -> str:
+    """Fit the default model on all feature rows, save it and return its folder."""
+    model_dir = _model_dir(spark, model_dir, "model")
+    rows = _trainable(feature_rows(spark, base)).persist()
+    fit_win_model(rows, None, seed).save(model_dir)
+    rows.unpersist()
+    return model_dir
 
 
 def score_history(spark: SparkSession, base: str, model_dir: str | None = None,
                   seed: int = 42) -> DataFrame:
-    """Every feature row scored with the saved model."""
-    model = ensure_model(spark, base, _model_dir(spark, model_dir, "model"), seed)
+    """Every feature row scored with the model saved in ``model_dir``; without a
+    folder, a model is trained and saved first."""
+    model = WinModel.load(spark, model_dir or train_model(spark, base, seed=seed))
     scored = model.score(feature_rows(spark, base))
     return scored.select("game_id", F.col("probability").alias("win_prob"), "prediction")
 
@@ -290,8 +286,10 @@ def latest_scorable_run_date(spark: SparkSession, base: str):
 
 def predict_next_day(spark: SparkSession, base: str, run_date=None, model_dir: str | None = None,
                      out_dir: str | None = None, seed: int = 42) -> DataFrame:
-    """Home-win probabilities of the games scheduled for ``run_date + 1``.
+    """Home-win probabilities of the games scheduled for ``run_date + 1``, by the
+    model saved in ``model_dir``; without a folder, a model is trained and saved first.
 
+    Only the pitches of the days of those games are read.
     Writes ``predictions/<date>.csv`` (with header) and JSON records with
     NULL fields kept under ``out_dir``; returns the predictions.
     """
@@ -301,16 +299,20 @@ def predict_next_day(spark: SparkSession, base: str, run_date=None, model_dir: s
     target = dt.date.fromisoformat(str(run_date)) + dt.timedelta(days=1)
     day = (schedule_ops.schedule_for_day(feeds, target)
            .where(F.to_date("game_datetime") == F.lit(target)).select("game_id"))
-    rows = feature_rows(spark, base).join(day, "game_id")
-    model = ensure_model(spark, base, _model_dir(spark, model_dir, "model"), seed)
+    info = read_table(spark, base, "game_info").join(day, "game_id", "left_semi")
+    first, last = feature_ops.labelled_games(info).agg(F.min("game_date"), F.max("game_date")).first()
+    near = F.col("game_date").between(str(first), str(last)) if first else F.lit(False)
+    rows = feature_ops.daily_features(info, read_table(spark, base, "pitches").where(near),
+                                      read_table(spark, base, "park_factors"))
+    model = WinModel.load(spark, model_dir or train_model(spark, base, seed=seed))
     scored = model.score(rows, keep=("game_id", "home_team", "away_team"))
     out = scored.select("game_id", "home_team", "away_team",
-                        F.col("probability").alias("win_prob"))
+                        F.col("probability").alias("win_prob")).persist()
     out_dir = out_dir.rstrip("/") if out_dir else scratch_path(spark, "predictions")
     out.coalesce(1).write.mode("overwrite").option("header", "true").csv(
         f"{out_dir}/predictions/{target.isoformat()}.csv")
-    out.write.mode("overwrite").option("ignoreNullFields", "false").json(
-        f"{out_dir}/predictions/{target.isoformat()}.json")
+    write_json_records(out, f"{out_dir}/predictions/{target.isoformat()}.json")
+    out.unpersist()
     return spark.read.option("header", "true").schema(
         "game_id BIGINT, home_team STRING, away_team STRING, win_prob DOUBLE").csv(
         f"{out_dir}/predictions/{target.isoformat()}.csv")

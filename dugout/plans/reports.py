@@ -137,10 +137,6 @@ def flatten_schedule(spark: SparkSession, base: str) -> DataFrame:
     return schedule.flatten_schedule(_t(spark, base, "schedule_feeds"))
 
 
-def schedule_upsert(spark: SparkSession, base: str) -> DataFrame:
-    return schedule.schedule_upsert(_t(spark, base, "schedule_feeds"))
-
-
 def unplayed_scheduled_games(spark: SparkSession, base: str) -> DataFrame:
     return schedule.unplayed_scheduled_games(_t(spark, base, "schedule_feeds"),
                                              _t(spark, base, "game_logs"))

@@ -160,3 +160,54 @@ def test_walk_forward_uses_only_earlier_seasons(spark, sf001, workdir):
     assert preds.count() == sum(per_season.get(s, 0) for s in (2024, 2025, 2026))
     saved = load_mapping_json(spark, os.path.join(workdir, "bt", "backtest_json"))
     assert set(saved) == {"2024", "2025", "2026"}
+
+
+def test_jobs_return_only_what_the_run_wrote(spark, sf001, workdir):
+    logs = spark.read.parquet(f"{sf001}/game_logs.parquet")
+    _write_tables(spark, os.path.join(workdir, "one"), game_logs=logs.where(F.year("date") == 2016),
+                  pitches=spark.read.parquet(f"{sf001}/pitches.parquet").where("game_date LIKE '2016-%'"))
+    _write_tables(spark, os.path.join(workdir, "two"), game_logs=logs.where(F.year("date") == 2017),
+                  pitches=spark.read.parquet(f"{sf001}/pitches.parquet").where("game_date LIKE '2017-%'"))
+    for job in (pipelines.merge_seasons_job, pipelines.season_elo_job, pipelines.season_features_job):
+        out = os.path.join(workdir, job.__name__)
+        job(spark, os.path.join(workdir, "one"), out)
+        got = job(spark, os.path.join(workdir, "two"), out)
+        assert {r["season"] for r in got.select("season").distinct().collect()} == {2017}
+        assert {r["season"] for r in spark.read.parquet(out).select("season").distinct().collect()} == {2016, 2017}
+        if job is pipelines.merge_seasons_job:
+            assert [tuple(r) for r in spark.read.parquet(f"{out}_rows").collect()] == [(2017, got.count())]
+
+
+def test_park_year_rejected_on_a_rerun_gives_no_rows(spark, sf001, workdir):
+    pages, out = spark.read.parquet(f"{sf001}/park_pages.parquet"), os.path.join(workdir, "parks")
+    before = pipelines.ingest_park_factors_job(spark, sf001, out_dir=out).groupBy("year").count().collect()
+    tables = os.path.join(workdir, "tables")
+    _write_tables(spark, tables, park_pages=pages.where("year <> 2016"))
+    after = pipelines.ingest_park_factors_job(spark, tables, out_dir=out).groupBy("year").count().collect()
+    assert sorted(after) == sorted(r for r in before if r["year"] != 2016)
+    assert sorted(map(tuple, spark.read.parquet(f"{out}/rows_per_year").collect())) == sorted(map(tuple, after))
+
+
+def test_schedule_history_keeps_games_that_later_polls_drop(spark, sf001, workdir):
+    out, tables = os.path.join(workdir, "history"), os.path.join(workdir, "tables")
+    first = sorted(pipelines.schedule_upsert_job(spark, sf001, out).collect())
+    assert first and sorted(pipelines.schedule_upsert_job(spark, sf001, out).collect()) == first
+    _write_tables(spark, tables, schedule_feeds=spark.read.parquet(f"{sf001}/schedule_feeds.parquet").limit(0))
+    assert sorted(pipelines.schedule_upsert_job(spark, tables, out).collect()) == first
+
+
+def test_next_day_scores_use_the_saved_model(spark, sf001, workdir):
+    model_dir = os.path.join(workdir, "model")
+    rows = models.feature_rows(spark, sf001).drop("season").persist()
+    model = fit_win_model(rows, {"n_trees": 3, "max_depth": 3}, seed=1)
+    model.save(model_dir)
+    got = models.predict_next_day(spark, sf001, model_dir=model_dir, out_dir=workdir).collect()
+    want = {r["game_id"]: r["probability"] for r in model.score(rows, keep=("game_id",)).collect()}
+    assert got and all(r["win_prob"] == pytest.approx(want[r["game_id"]]) for r in got)
+    day = os.listdir(os.path.join(workdir, "predictions"))
+    records = spark.read.text([os.path.join(workdir, "predictions", d) for d in day if d.endswith(".json")])
+    assert all(set(json.loads(r["value"])) == {"game_id", "home_team", "away_team", "win_prob"} for r in records.collect())
+    lines = spark.read.text([os.path.join(workdir, "predictions", d) for d in day if d.endswith(".csv")])
+    assert "game_id,home_team,away_team,win_prob" in {r["value"] for r in lines.collect()}
+    with pytest.raises(Exception, match="PATH_NOT_FOUND|does not exist"):
+        models.score_history(spark, sf001, os.path.join(workdir, "no-model"))
