@@ -8,7 +8,7 @@ smallest one says it all, and no pairs are listed however many meet.
 
 Equal texts share a fingerprint and are folded first. Emitting thousands of
 variants pays only for fingerprints that have a neighbour at all; the others
-are set aside beforehand by the same idea on half fingerprints (``neighbours``).
+are set aside beforehand by the same idea on parts of fingerprints (``neighbours``).
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ from dugout.session import scratch_path
 WORDS = 4
 DISTANCE = 4
 SEED = 42
+# Fingerprints that one task turns into variants.
+PER_TASK = 50_000
 
 
 def fingerprints_of(texts: pa.Array, words: int = WORDS) -> np.ndarray:
@@ -93,31 +95,39 @@ def masks(width: int, radius: int) -> list[int]:
     return [m - (1 << 64) if m >> 63 else m for m in found]
 
 
-def neighbours(prints: DataFrame, distance: int) -> DataFrame:
-    """The distinct fingerprints that may have another one in ``distance``.
+def spread(prints: DataFrame, count: int) -> DataFrame:
+    """``prints`` dealt out evenly before each row becomes many: Spark sizes tasks
+    by what they read, which is little here."""
+    return prints.repartition(max(prints.sparkSession.sparkContext.defaultParallelism, -(-count // PER_TASK)), "bits")
 
-    Of up to ``distance`` differing bits, one half of the fingerprint holds at
-    most half. Halves that close meet in a variant of half that again."""
-    flips = F.array(*map(F.lit, masks(32, -(-(distance // 2) // 2))))
-    low = F.col("bits").bitwiseAND(0xFFFFFFFF)
-    high = F.shiftrightunsigned("bits", 32)
-    halves = F.explode(F.array(F.struct(F.lit(0).alias("side"), low.alias("half")),
-                               F.struct(F.lit(1).alias("side"), high.alias("half")))).alias("h")
-    near = (prints.select("bits", halves)
-            .select("bits", "h.side", "h.half", F.explode(flips).alias("flip"))
-            .select("bits", "side", F.col("half").bitwiseXOR(F.col("flip")).alias("variant")))
-    met = (near.groupBy("side", "variant").agg(F.min("bits").alias("a"), F.max("bits").alias("b"))
-           .filter("a <> b").select("side", "variant"))
-    return near.join(met, ["side", "variant"], "left_semi").select("bits").distinct()
 
+def neighbours(prints: DataFrame, distance: int) -> DataFrame:
+    """The distinct fingerprints that may have another one in ``distance``.
 
-def links(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
-    """Edges (a, b) that join all distinct fingerprints within ``distance``.
+    One third of the fingerprint holds at least a third of the differing bits.
+    The other two thirds are thus close enough to meet in a variant within half
+    of what is left, and so many bits hardly ever meet by chance."""
+    radius = -(-(distance - -(-distance // 3)) // 2)
+    edges = (0, 22, 43, 64)
+    patterns = [(~((1 << b) - (1 << a)), m) for a, b in zip(edges, edges[1:]) for m in masks(64, radius)
+                if not m & ((1 << b) - (1 << a))]
+    signed = lambda k: F.lit((k + (1 << 63)) % (1 << 64) - (1 << 63)).cast("bigint")
+    pattern = F.explode(F.array(*(F.struct(signed(k).alias("keep"), signed(m).alias("flip")) for k, m in patterns)))
+    near = prints.select("bits", pattern.alias("p")).select(
+        "bits", F.col("bits").bitwiseAND(F.col("p.keep")).bitwiseXOR(F.col("p.flip")).alias("variant"))
+    met = Window.partitionBy("variant")
+    return (near.withColumns({"least": F.min("bits").over(met), "most": F.max("bits").over(met)})
+            .filter("least <> most").select("bits").distinct())
+
+
+def links(prints: DataFrame, count: int, distance: int = DISTANCE) -> DataFrame:
+    """Edges (a, b) that join all distinct fingerprints within ``distance``;
+    ``count`` says roughly how many fingerprints there are.
 
     No more fingerprints can meet in one variant than a ball holds (2,081 for
     a distance of 4), so the window over a variant is bounded."""
     flips = F.array(*map(F.lit, masks(64, distance // 2)))
-    close = neighbours(prints, distance).select("bits", F.explode(flips).alias("flip"))
+    close = spread(neighbours(spread(prints, count), distance), count).select("bits", F.explode(flips).alias("flip"))
     met = close.select("bits", F.col("bits").bitwiseXOR(F.col("flip")).alias("variant"))
     return (met.withColumn("hub", F.min("bits").over(Window.partitionBy("variant")))
             .filter("bits <> hub").select(F.col("bits").alias("a"), F.col("hub").alias("b")).distinct())
@@ -136,7 +146,7 @@ def simhash_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     fingerprint_rows(docs, id_column, text_column, words).write.parquet(folder)
     rows = spark.read.schema("id BIGINT, bits BIGINT").parquet(folder)
     prints = rows.groupBy("bits").agg(F.min("id").alias("id"))
-    linked = connected(links(prints.select("bits"), distance))
+    linked = connected(links(prints.select("bits"), rows.count(), distance))
     component = F.coalesce("component", "bits")
     prints = prints.join(linked, prints.bits == linked.node, "left").select("bits", "id", component.alias("component"))
     least = prints.groupBy("component").agg(F.min("id").alias("component_id"))
