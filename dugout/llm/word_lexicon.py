@@ -45,9 +45,18 @@ class WordBpe:
         model = whole["model"]
         vocab, suffix = model["vocab"], model["end_of_word_suffix"]
         letters = byte_letters()
-        self.inner = [vocab[c] for c in letters]
-        self.last = [vocab[c + suffix] for c in letters]
-        self.pairs = {(vocab[a], vocab[b]): (rank, vocab[a + b]) for rank, (a, b) in enumerate(model["merges"])}
+        self.inner = np.array([vocab[c] for c in letters])
+        self.last = np.array([vocab[c + suffix] for c in letters])
+        # What each pair merges to, by the pair's key; a merge's rank is its place in the file.
+        self.size = max(vocab.values()) + 1
+        pairs = np.array([(vocab[a], vocab[b], vocab[a + b]) for a, b in model["merges"]], np.int64).reshape(-1, 3)
+        keys = pairs[:, 0] * self.size + pairs[:, 1]
+        self.ranks = np.argsort(keys)
+        self.keys, self.results = keys[self.ranks], pairs[self.ranks, 2]
+        # Whether every merge comes after all that make its parts, as in trained files.
+        made = np.full(self.size, -1)
+        made[pairs[:, 2]] = np.arange(len(pairs))
+        self.orderly = bool((made[pairs[:, :2]] < np.arange(len(pairs))[:, None]).all())
         self.added = {t["content"]: t["id"] for t in whole["added_tokens"]}
         self.names = {i: name for name, i in (*vocab.items(), *self.added.items())}
         pattern = next(p["pattern"]["Regex"] for p in whole["pre_tokenizer"]["pretokenizers"] if "pattern" in p)
@@ -68,24 +77,53 @@ class WordBpe:
             word = unicodedata.normalize("NFC", word).replace("Σ", "σ")
         return word.lower()
 
-    def merged(self, word: str) -> list[int]:
-        """Ids of a normalised word: always the pair that merges first, from the left."""
-        out: list[int] = []
-        for piece in self.split.findall(word):
-            data = piece.encode()
-            ids = [*map(self.inner.__getitem__, data[:-1]), self.last[data[-1]]]
-            while len(ids) > 1:
-                found = [(*pair, k) for k, two in enumerate(zip(ids, ids[1:])) if (pair := self.pairs.get(two))]
-                if not found:
-                    break
-                _, new, k = min(found)
-                ids[k:k + 2] = [new]
-            out += ids
-        return out
-
-
-def compile_lexicon(entries: dict[bytes, list[int]]) -> dict[str, np.ndarray]:
-    """The minimal acyclic transducer of ``entries`` as arrays.
+    def merged(self, words: list[str]) -> list[bytes]:
+        """Ids of normalised words, as little-endian unsigned 32-bit integers."""
+        split = [self.split.findall(w) for w in words]
+        pieces = [p.encode() for x in split for p in x]
+        if not pieces:
+            return [b""] * len(words)
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        data = np.frombuffer(b"".join(pieces), np.uint8)
+        ids, ends = self.inner[data], np.cumsum(sizes) - 1
+        ids[ends] = self.last[data[ends]]
+        owner = np.repeat(np.arange(len(words)), [*map(len, split)])
+        ids, piece = self._merge(ids, np.repeat(np.arange(len(pieces)), sizes))
+        edge = 4 * np.searchsorted(owner[piece], np.arange(len(words) + 1))
+        found = ids.astype("<u4").tobytes()
+        return [found[a:b] for a, b in zip(edge.tolist(), edge[1:].tolist())]
+
+    def _merge(self, ids: np.ndarray, piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Merge within all pieces at once: in every round, each piece merges its
+        pair of the lowest rank, from the left."""
+        none, settled = len(self.keys), []
+        while len(ids) and none:
+            key = ids[:-1] * self.size + ids[1:]
+            at = np.minimum(np.searchsorted(self.keys, key), none - 1)
+            rank = np.full(len(ids), none)
+            rank[:-1] = np.where((self.keys[at] == key) & (piece[:-1] == piece[1:]), self.ranks[at], none)
+            start = np.flatnonzero(np.diff(piece, prepend=-1))
+            best = np.repeat(np.minimum.reduceat(rank, start), np.diff(start, append=len(ids)))
+            hit = np.flatnonzero((rank == best) & (best < none))
+            if self.orderly:  # of pairs that overlap, such as in "aaa", every other one
+                first = np.flatnonzero(np.diff(hit, prepend=-2) > 1)
+                hit = hit[(np.arange(len(hit)) - np.repeat(first, np.diff(first, append=len(hit)))) % 2 == 0]
+            else:
+                hit = hit[np.diff(piece[hit], prepend=-1) > 0]
+            ids[hit] = self.results[at[hit]]
+            over = best == none
+            settled.append((ids[over], piece[over]))
+            live = ~over
+            live[hit + 1] = False
+            ids, piece = ids[live], piece[live]
+        ids, piece = (np.concatenate(x) for x in zip((ids, piece), *settled))
+        order = np.argsort(piece, kind="stable")
+        return ids[order], piece[order]
+
+
+def compile_lexicon(entries: dict[bytes, bytes]) -> dict[str, np.ndarray]:
+    """The minimal acyclic transducer of ``entries`` (words and their ids, both
+    as bytes) as arrays.
 
     States are numbered; an arc's key is its state times 256 plus its letter,
     and keys rise. ``skip`` is the number of words that sort before those
@@ -130,7 +168,7 @@ def compile_lexicon(entries: dict[bytes, list[int]]) -> dict[str, np.ndarray]:
     return {
         "root": np.array([root]), "final": np.array([f for f, _ in states], bool),
         "arc": np.array(keys, np.int64), "target": np.array(targets, np.int32), "skip": np.array(skips, np.int32),
-        "edge": np.cumsum([0, *map(len, ids)]), "ids": np.array([i for x in ids for i in x], np.uint32),
+        "edge": np.cumsum([0, *map(len, ids)]) // 4, "ids": np.frombuffer(b"".join(ids), "<u4"),
     }
 
 
@@ -169,15 +207,13 @@ class LexiconEncoder:
 
     def _learn(self, words: list[str]) -> None:
         normal = [self.bpe.normal(w) for w in words]
-        edge, ids = self.lexicon["edge"], self.lexicon["ids"]
-        for word, form, k in zip(words, normal, look_up(self.lexicon, [w.encode() for w in normal]).tolist()):
+        place = look_up(self.lexicon, [w.encode() for w in normal])
+        edge, ids = 4 * self.lexicon["edge"], self.lexicon["ids"].tobytes()
+        unseen = iter(self.bpe.merged([w for w, k in zip(normal, place) if k < 0]))
+        for word, k in zip(words, place.tolist()):
+            self.known[word] = ids[edge[k]:edge[k + 1]] if k >= 0 else next(unseen)
             if word in self.bpe.added:
-                found = np.array([self.bpe.added[word]], "<u4")
-            elif k >= 0:
-                found = ids[edge[k]:edge[k + 1]]
-            else:
-                found = np.array(self.bpe.merged(form), "<u4")
-            self.known[word] = found.tobytes()
+                self.known[word] = np.array([self.bpe.added[word]], "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
@@ -202,8 +238,8 @@ def build_lexicon(docs: DataFrame, tokenizer_file: str, text_column: str = "text
     total = counts.agg(F.sum("count")).first()[0] or 0
     with open(tokenizer_file, encoding="utf-8") as f:
         bpe = WordBpe(f.read())
-    words = {bpe.normal(r.word) for r in counts.filter(F.col("count") * rarity >= total).select("word").collect()}
-    write_arrays(f"{folder}/files/words", compile_lexicon({w.encode(): bpe.merged(w) for w in words}))
+    words = sorted({bpe.normal(r.word) for r in counts.filter(F.col("count") * rarity >= total).select("word").collect()})
+    write_arrays(f"{folder}/files/words", compile_lexicon(dict(zip((w.encode() for w in words), bpe.merged(words)))))
     return SharedFolder(spark, f"{folder}/files")
 
 
