@@ -51,6 +51,9 @@ class ByteBpe:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.odd = [*"\x1c\x1d\x1e\x1f", *(t.content for t in self.tokenizer.get_added_tokens_decoder().values())]
+        vocab = self.tokenizer.get_vocab()
+        self.width = np.zeros(max(vocab.values()) + 1, np.int64)  # bytes of each token: its name has a letter for each
+        self.width[[*vocab.values()]] = [*map(len, vocab)]
         self.known: dict[str, bytes] = {}
         self.held = 0
 
@@ -58,6 +61,17 @@ class ByteBpe:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode new pieces. Those that begin with a space stay apart in one text,
+        so many go to the library together and are parted by their bytes."""
+        spaced = [p for p in pieces if p[0] == " " and not p[-1].isspace()]
+        others = [p for p in pieces if p[0] != " " or p[-1].isspace()]
+        self.known.update(zip(others, self._ids(others)))
+        ids = b"".join(self._ids(["".join(spaced[k:k + 1000]) for k in range(0, len(spaced), 1000)]))
+        ends = np.cumsum(self.width[np.frombuffer(ids, "<u4")])
+        edge = 4 * np.searchsorted(ends, np.cumsum([0, *(len(p.encode()) for p in spaced)]), "right")
+        self.known.update(zip(spaced, (ids[a:b] for a, b in zip(edge.tolist(), edge[1:].tolist()))))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         if self.held > self.MOST:
@@ -66,7 +80,7 @@ class ByteBpe:
         odd = [any(s in t for s in self.odd) for t in texts]
         pieces = [[] if o else self.PIECE.findall(t) for t, o in zip(texts, odd)]
         new = list(set().union(*pieces) - self.known.keys())
-        self.known.update(zip(new, self._ids(new)))
+        self._learn(new)
         self.held += sum(map(len, new))
         whole = iter(self._ids([t for t, o in zip(texts, odd) if o]))
         return [next(whole) if o else b"".join(map(self.known.__getitem__, p)) for p, o in zip(pieces, odd)]
