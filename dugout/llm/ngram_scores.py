@@ -22,8 +22,8 @@ from dugout.llm.texts import (lower_ascii, read_documents, slices, text_bytes, t
                               word_hashes)
 from dugout.session import scratch_path
 
-# The longest n-grams: 2 or 3. Three words double the disk that counts and tries take.
-ORDER = 2
+# The longest n-grams: 2 or 3.
+ORDER = 3
 DISCOUNT = 0.75
 # Log10 of probabilities and weights is kept in steps of this size, one byte each.
 STEP = 1 / 32
@@ -67,7 +67,7 @@ def summed(first: np.ndarray, tail: np.ndarray, counts: np.ndarray):
     new = np.ones(len(first), bool)
     new[1:] = (first[1:] != first[:-1]) | (tail[1:] != tail[:-1])
     at = np.flatnonzero(new)
-    return first[at], tail[at], np.add.reduceat(counts[order], at)
+    return first[at], tail[at], np.add.reduceat(counts[order], at, dtype=np.int64)
 
 
 def group_of(first: np.ndarray, groups: int) -> np.ndarray:
@@ -125,6 +125,7 @@ def build_trie(first: np.ndarray, tail: np.ndarray, counts: np.ndarray) -> dict[
     """Levels of one group from its sorted distinct n-grams."""
     arrays: dict[str, np.ndarray] = {}
     keys, owner = first, None
+    del first  # the arrays of a frequent word are large; none is held longer than needed
     for level in (1, 2, 3):
         new = np.ones(len(keys), bool)
         new[1:] = keys[1:] != keys[:-1]
@@ -149,6 +150,7 @@ def build_trie(first: np.ndarray, tail: np.ndarray, counts: np.ndarray) -> dict[
         word = tail >> HALF if level == 1 else tail & np.uint64(0xFFFFFFFF)
         real = word > 0
         owner, tail, counts, word = place[real], tail[real], counts[real], word[real]
+        del keys, place, coded, new, real
         keys = owner.astype(np.uint64) << HALF | word
     return arrays
 
@@ -161,18 +163,18 @@ class NgramModel:
 
 
 def train(docs: DataFrame) -> NgramModel:
-    """Count the n-grams of ``text`` over all rows and write the tries, as many
-    as the session has shuffle partitions."""
+    """Count the n-grams of ``text`` over all rows and write the tries, two for
+    each shuffle partition of the session, as a task holds one at a time."""
     spark = docs.sparkSession
-    spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spread = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     folder = scratch_path(spark, "ngram-model")
 
     def built(key, table):
         group = key[0].as_py()
         parts = [[np.frombuffer(x.as_py(), kind) for x in table.column(name)]
                  for name, kind in (("first", "<u8"), ("runs", "<u4"), ("tail", "<u8"), ("counts", "<u4"))]
-        first = np.concatenate([np.repeat(f, r) for f, r in zip(parts[0], parts[1])])
-        trie = build_trie(*summed(first, np.concatenate(parts[2]), np.concatenate(parts[3]).astype(np.int64)))
+        trie = build_trie(*summed(np.concatenate([np.repeat(f, r) for f, r in zip(parts[0], parts[1])]),
+                                  np.concatenate(parts[2]), np.concatenate(parts[3])))
         write_arrays(f"{folder}/{group}", trie)
         begins = elias_fano.find({k[:-1]: v for k, v in trie.items() if k[-1] == "1"}, np.array([BEGIN]))[0]
         texts = int(trie["count"][begins]) if begins >= 0 else 0
