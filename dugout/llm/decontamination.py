@@ -4,8 +4,8 @@ Texts become templates: numbers, names and units turn into typed placeholders
 while the count of words stays. Documents are cut into windows side by side,
 benchmark items into windows at every word, so that any run of ``2 * WINDOW - 1``
 shared template words has a window in common. A hash join on windows finds the
-places; there the whole item is laid over the document, and the placeholders
-must map consistently: one value of the item to one value in the document.
+places; there the whole item is laid over the document. Where one value of the
+item meets several values in the document, those words count as different.
 """
 
 from __future__ import annotations
@@ -86,11 +86,12 @@ def leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_col
     laid = named.join(here, "doc").select("doc", "item", "start", F.filter(pairs, lambda p: p["same"]).alias("same"),
                                           F.size("form").alias("n"))
     slots = F.array_distinct(F.transform(F.filter("same", lambda p: p["slot"]), lambda p: F.struct(p["a"], p["b"])))
-    laid = laid.select("doc", "item", (F.size("same") / F.col("n")).alias("share"), slots.alias("slots"))
-    consistent = F.size(F.array_distinct(F.transform("slots", lambda p: p["a"]))) == F.size("slots")
+    laid = laid.select("doc", "item", "n", "same", slots.alias("slots"))
+    agrees = lambda p: ~p["slot"] | ~F.exists("slots", lambda q: (q["a"] == p["a"]) & (q["b"] != p["b"]))
+    laid = laid.select("doc", "item", (F.size(F.filter("same", agrees)) / F.col("n")).alias("share"), "slots")
     reworded = F.exists("slots", lambda p: p["a"] != p["b"])
     best = F.max(F.struct("share", reworded.alias("reworded"))).alias("best")
-    return (laid.filter(consistent & (F.col("share") >= MIN_SHARE)).groupBy("doc", "item").agg(best)
+    return (laid.filter(F.col("share") >= MIN_SHARE).groupBy("doc", "item").agg(best)
             .select(F.col("doc").alias(id_column), F.col("item").alias(item_column), "best.*"))
 
 
