@@ -1,10 +1,10 @@
 """Benchmark passages in documents, also with other numbers, names and units.
 
 Texts become templates: numbers, names and units turn into typed placeholders
-while the count of words stays. Documents are cut into windows side by side,
-benchmark items into windows at every word, so that any run of ``2 * WINDOW - 1``
-shared template words has a window in common. A hash join on windows finds the
-places; there the whole item is laid over the document. Where one value of the
+while the count of words stays. Documents and benchmark items are cut into windows
+at every word, so that any run of ``WINDOW`` shared template words has a window in
+common; shorter items are one window of their own length. A hash join on windows
+finds the places; there the whole item is laid over the document. Where one value of the
 item meets several values in the document, those words count as different.
 """
 
@@ -58,8 +58,7 @@ def leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_col
     placeholder's value differs.
 
     Items of equal text are searched once, under the smallest id. Null and
-    empty texts hold nothing; items shorter than ``2 * WINDOW - 1`` words are found
-    only where a window falls on them. Rows that share an id count as one."""
+    empty texts hold nothing. Rows that share an id count as one."""
     spark, folder = docs.sparkSession, scratch_path(docs.sparkSession, "decontamination")
     items = (items.select(F.col(item_column).alias("item"), plain(F.col(item_text)).alias("text")).filter("text <> ''")
              .groupBy("text").agg(F.min("item").alias("item")).withColumn("template", template(F.col("text"))))
@@ -68,11 +67,14 @@ def leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_col
     item_windows(items).write.parquet(f"{folder}/windows")
 
     docs = docs.select(F.col(id_column).alias("doc"), plain(F.col(text_column)).alias("body"))
-    windows = F.regexp_extract_all(template(F.col("body")), F.lit(rf"(?:[^ ]+ ){{{WINDOW - 1}}}[^ ]+"), F.lit(0))
-    found = (docs.select("doc", F.posexplode(windows).alias("k", "window"))
+    sizes = [r.n for r in items.select(F.least(F.size(F.split("template", " ")), F.lit(WINDOW)).alias("n")).distinct().collect()]
+    windows = [F.regexp_extract_all("shape", F.lit(rf"(?<![^ ])(?=((?:[^ ]+ ){{{n - 1}}}[^ ]+))"), F.lit(1))
+               for n in sorted({*sizes, WINDOW})]
+    found = (docs.select("doc", template(F.col("body")).alias("shape")).select("doc", F.explode(F.array(*windows)).alias("windows"))
+             .select("doc", F.posexplode("windows").alias("k", "window"))
              .select("doc", "k", F.xxhash64("window").alias("hash"))
              .join(spark.read.parquet(f"{folder}/windows"), "hash")
-             .select("doc", "item", (F.col("k") * WINDOW - F.col("place")).alias("start")).distinct())
+             .select("doc", "item", (F.col("k") - F.col("place")).alias("start")).distinct())
     found.write.parquet(f"{folder}/found")
     found = spark.read.parquet(f"{folder}/found")
 
