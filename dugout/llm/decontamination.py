@@ -1,16 +1,18 @@
 """Benchmark passages in documents, also with other numbers, names and units.
 
 Texts become templates: numbers, names and units turn into typed placeholders
-while the count of words stays. Documents and benchmark items are cut into windows
+while the count of words stays; a name or number of several words counts as one
+word. Documents and benchmark items are cut into windows
 at every word, so that any run of ``WINDOW`` shared template words has a window in
 common; shorter items are one window of their own length. A hash join on windows
-finds the places; there the whole item is laid over the document. Where one value of the
+finds the places; there the whole item is laid over the document, also shifted to
+places nearby where it was found too, as after an added word. Where one value of the
 item meets several values in the document, those words count as different.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dugout.llm.texts import read_documents
@@ -19,6 +21,10 @@ from dugout.session import scratch_path
 WINDOW = 6
 # Share of an item's words that the document must have at the same places.
 MIN_SHARE = 0.6
+# So many of an item's words in a row are a leak by themselves.
+LONG_RUN = 20
+# By how many words added or removed parts of an item may lie apart.
+SHIFT = 6
 # Units of measure that may follow a number.
 UNITS = ("%", "mm", "cm", "m", "km", "g", "kg", "t", "l", "ml", "s", "min", "h", "inch", "inches", "feet", "foot", "miles",
          "mile", "pounds", "pound", "ounces", "ounce", "gallons", "litres", "liters", "metres", "meters", "seconds",
@@ -26,15 +32,17 @@ UNITS = ("%", "mm", "cm", "m", "km", "g", "kg", "t", "l", "ml", "s", "min", "h",
 
 
 def plain(text: Column) -> Column:
-    """The text with single spaces between its words."""
-    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    """The text with single spaces between its words, and no-break spaces within
+    numbers and names of several words."""
+    text = F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return F.regexp_replace(text, r" (?:(?=[0-9])(?<=[0-9] )|(?=\p{Lu})(?<=[\p{Ll},;] \p{Lu}\p{L}{0,20} ))", "\u00A0")
 
 
 def template(text: Column) -> Column:
     """Placeholders in the place of numbers, of units after numbers, and of
     capitalised words within a sentence; the rest in lower case."""
-    text = F.regexp_replace(text, r"\p{Lu}(?<=[\p{Ll},;] .)\p{L}*", "<name>")
-    text = F.regexp_replace(text, r"[0-9]+(?:[.,:/][0-9]+)*", "<num>")
+    text = F.regexp_replace(text, r"\p{Lu}(?<=[\p{Ll},;] .)\p{L}*(?:\xA0\p{Lu}\p{L}*)*", "<name>")
+    text = F.regexp_replace(text, r"[0-9]+(?:[.,:/\xA0][0-9]+)*", "<num>")
     units = "|".join(UNITS)
     text = F.when(text.contains("<num>"), F.regexp_replace(text, rf"(<num>\S? ?)(?:{units})(?![\p{{L}}\p{{N}}])", "$1<unit>")).otherwise(text)
     return F.lower(text)
@@ -78,22 +86,26 @@ def leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_col
     found.write.parquet(f"{folder}/found")
     found = spark.read.parquet(f"{folder}/found")
 
-    named = found.join(items.select("item", F.split("text", " ").alias("said"), F.split("template", " ").alias("form")), "item")
+    around = Window.partitionBy("doc", "item").orderBy("start").rangeBetween(-SHIFT, SHIFT)
+    near = F.array_union(F.array("start"), F.collect_set("start").over(around))
+    named = found.withColumn("near", near).join(
+        items.select("item", F.split("text", " ").alias("said"), F.split("template", " ").alias("form")), "item")
     here = docs.join(found.select("doc").distinct(), "doc", "left_semi").select(
         "doc", F.split("body", " ").alias("words"), F.split(template(F.col("body")), " ").alias("shape"))
-    at = lambda a, i: F.get(a, F.col("start") + i)
-    pairs = F.transform("form", lambda w, i: F.struct(
-        (at(F.col("shape"), i).eqNullSafe(w)).alias("same"), w.contains("<").alias("slot"),
-        F.get(F.col("said"), i).alias("a"), at(F.col("words"), i).alias("b")))
-    laid = named.join(here, "doc").select("doc", "item", "start", F.filter(pairs, lambda p: p["same"]).alias("same"),
-                                          F.size("form").alias("n"))
-    slots = F.array_distinct(F.transform(F.filter("same", lambda p: p["slot"]), lambda p: F.struct(p["a"], p["b"])))
-    laid = laid.select("doc", "item", "n", "same", slots.alias("slots"))
-    agrees = lambda p: ~p["slot"] | ~F.exists("slots", lambda q: (q["a"] == p["a"]) & (q["b"] != p["b"]))
-    laid = laid.select("doc", "item", (F.size(F.filter("same", agrees)) / F.col("n")).alias("share"), "slots")
+    place = lambda w, i: F.get(F.filter("near", lambda start: F.get("shape", start + i).eqNullSafe(w)), F.lit(0)) + i
+    laid = named.join(here, "doc").select("doc", "item", "said", "form", "words", F.transform("form", place).alias("places"))
+    laid = laid.select("doc", "item", F.transform("form", lambda w, i: F.struct(
+        F.get("places", i).isNotNull().alias("same"), w.contains("<").alias("slot"),
+        F.get("said", i).alias("a"), F.get("words", F.get("places", i)).alias("b"))).alias("pairs"))
+    slots = F.array_distinct(F.transform(F.filter("pairs", lambda p: p["same"] & p["slot"]), lambda p: F.struct(p["a"], p["b"])))
+    laid = laid.select("doc", "item", "pairs", slots.alias("slots"))
+    agrees = lambda p: p["same"] & (~p["slot"] | ~F.exists("slots", lambda q: (q["a"] == p["a"]) & (q["b"] != p["b"])))
+    laid = laid.select("doc", "item", "slots", F.array_join(F.transform("pairs", lambda p: F.when(agrees(p), "1").otherwise("0")), "").alias("marks"))
+    laid = laid.select("doc", "item", "slots", (F.length(F.replace("marks", F.lit("0"), F.lit(""))) / F.length("marks")).alias("share"),
+                       F.col("marks").contains("1" * LONG_RUN).alias("long"))
     reworded = F.exists("slots", lambda p: p["a"] != p["b"])
     best = F.max(F.struct("share", reworded.alias("reworded"))).alias("best")
-    return (laid.filter(F.col("share") >= MIN_SHARE).groupBy("doc", "item").agg(best)
+    return (laid.filter(F.col("long") | (F.col("share") >= MIN_SHARE)).groupBy("doc", "item").agg(best)
             .select(F.col("doc").alias(id_column), F.col("item").alias(item_column), "best.*"))
 
 
