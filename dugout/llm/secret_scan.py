@@ -34,6 +34,7 @@ SENSITIVE = {"password": 3, "passwd": 3, "passphrase": 3, "pwd": 3, "pass": 2, "
 MIN_SCORE = 5.0
 # Characters of a value taken for a secret; the longest private keys are shorter.
 MIN_LITERAL, MAX_LITERAL = 8, 16_384
+KEY_HEADER = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY")
 STUBS = re.compile(r"(?i)^(?:change_?me|your[_-].*|example.*|placeholder|none|null|true|false|x{4,}|\*+|<.*>|\$\{.*\}|%\(.*\)s)$")
 
 SIGN = re.compile(r":=|=>|=(?!=)|:(?![:/])")
@@ -102,8 +103,8 @@ def named_literals(text: str) -> set[tuple[int, int]]:
     for name, parts in assignments(text):
         weight = min(3, sensitivity(name))
         literal = "".join(text[a:b] for a, b in parts) if weight else ""
-        if len(literal) >= MIN_LITERAL and " " not in literal and not STUBS.match(literal) \
-                and weight + randomness(literal) >= MIN_SCORE:
+        if KEY_HEADER.match(text, parts[0][0]) or len(literal) >= MIN_LITERAL and (weight == 3 or " " not in literal) \
+                and not STUBS.match(literal) and weight + randomness(literal) >= MIN_SCORE:
             found.update(parts)
     return found
 
