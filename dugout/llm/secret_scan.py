@@ -32,8 +32,9 @@ SENSITIVE = {"password": 3, "passwd": 3, "passphrase": 3, "pwd": 3, "pass": 2, "
              "credential": 3, "credentials": 3, "private": 2, "auth": 2, "signing": 2, "encryption": 2, "access": 1, "api": 1,
              "key": 1, "salt": 1}
 MIN_SCORE = 5.0
-# Characters of a value taken for a secret; the longest private keys are shorter.
-MIN_LITERAL, MAX_LITERAL = 8, 16_384
+MIN_LITERAL = 8
+# Characters kept of each end of a value, to tell stubs and key headers.
+EDGE = 200
 KEY_HEADER = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY")
 STUBS = re.compile(r"(?i)^(?:change_?me|your[_-].*|example.*|placeholder|none|null|true|false|x{4,}|\*+|<.*>|\$\{.*\}|%\(.*\)s)$")
 
@@ -63,28 +64,61 @@ def name_before(text: str, end: int) -> str:
     return text[start:end]
 
 
+class Value:
+    """What a name stands for: the literals written in its assignment, the values
+    of the constants used there, and the letters and both ends of the whole.
+    Constants are shared, not copied, so names that grow by themselves stay cheap."""
+
+    def __init__(self):
+        self.spans: list[tuple[int, int]] = []
+        self.constants: list[Value] = []
+        self.letters: Counter = Counter()
+        self.edges = ""
+
+    def add(self, letters: Counter, edges: str) -> None:
+        for c, n in letters.items():
+            self.letters[c] += n
+        if self.letters.total() > 1e15:  # only the shares matter for values that double again and again
+            self.letters = Counter({c: n / 1e6 for c, n in self.letters.items()})
+        edges = self.edges + edges
+        self.edges = edges if len(edges) <= 2 * EDGE else edges[:EDGE] + edges[-EDGE:]
+
+    def take_spans(self) -> list[tuple[int, int]]:
+        """The literals that make up the value, through all constants; each is
+        given out once only."""
+        found, left = [], [self]
+        while left:
+            value = left.pop()
+            found += value.spans
+            left += value.constants
+            value.spans, value.constants = [], []
+        return found
+
+
 def assignments(text: str):
-    """(name, literals) in order; literals are (start, end) of the quoted or bare
-    parts that make up the value, each once, through constants assigned before.
-    A value of over ``MAX_LITERAL`` characters is a text and is left out, so names
-    that grow by themselves stay bounded."""
-    constants: dict[str, list[tuple[int, int]]] = {}
+    """(name, value) in order, constants followed to what was assigned before."""
+    constants: dict[str, Value] = {}
     for sign in SIGN.finditer(text):
         name = name_before(text, sign.start())
         if not name:
             continue
-        parts, size, at = [], 0, sign.end()
-        while size <= MAX_LITERAL and (m := VALUE.match(text, at)):
-            more = constants.get(m[3], []) if m[3] is not None else [m.span(m.lastindex)]
-            parts += more
-            size += sum(b - a for a, b in more)
+        value, at = Value(), sign.end()
+        while m := VALUE.match(text, at):
+            if m[3] is None:
+                a, b = m.span(m.lastindex)
+                if a < b:
+                    value.spans.append((a, b))
+                    value.add(Counter(text[a:b]), text[a:b])
+            elif m[3] in constants:
+                value.constants.append(constants[m[3]])
+                value.add(constants[m[3]].letters, constants[m[3]].edges)
             joined = PLUS.match(text, m.end())
             if not joined:
                 break
             at = joined.end()
-        if 0 < size <= MAX_LITERAL:
-            constants[name] = parts = [(a, b) for a, b in dict.fromkeys(parts) if a < b]
-            yield name, parts
+        if value.letters:
+            constants[name] = value
+            yield name, value
 
 
 def sensitivity(name: str) -> int:
@@ -92,20 +126,25 @@ def sensitivity(name: str) -> int:
     return sum(SENSITIVE.get(p, 0) for p in {*parts, *map("".join, zip(parts, parts[1:]))})
 
 
-def randomness(literal: str) -> float:
+def randomness(letters: Counter) -> float:
     """Bits of each character, from the literal's own letter counts."""
-    n = len(literal)
-    return -sum(c / n * math.log2(c / n) for c in Counter(literal).values())
+    n = letters.total()
+    return -sum(c / n * math.log2(c / n) for c in letters.values())
+
+
+def is_secret(name: str, value: Value) -> bool:
+    if KEY_HEADER.match(value.edges):
+        return True
+    weight = min(3, sensitivity(name))
+    return weight > 0 and value.letters.total() >= MIN_LITERAL and (weight == 3 or " " not in value.letters) \
+        and not STUBS.match(value.edges) and weight + randomness(value.letters) >= MIN_SCORE
 
 
 def named_literals(text: str) -> set[tuple[int, int]]:
     found = set()
-    for name, parts in assignments(text):
-        weight = min(3, sensitivity(name))
-        literal = "".join(text[a:b] for a, b in parts) if weight else ""
-        if KEY_HEADER.match(text, parts[0][0]) or len(literal) >= MIN_LITERAL and (weight == 3 or " " not in literal) \
-                and not STUBS.match(literal) and weight + randomness(literal) >= MIN_SCORE:
-            found.update(parts)
+    for name, value in assignments(text):
+        if is_secret(name, value):
+            found.update(value.take_spans())
     return found
 
 
