@@ -2,8 +2,9 @@
 
 Texts become TF-IDF vectors of hashed letter pairs and triples. Document
 frequencies are counted over all training rows. The weights are learned by
-follow-the-regularised-leader with an elastic-net penalty on a sample of at most
-``SAMPLE`` texts in the mean, and a temperature fitted on texts kept aside turns
+follow-the-regularised-leader with an elastic-net penalty on a sample: of each
+language an equal part of ``SAMPLE`` texts in the mean, but ``LEAST`` at least, or all
+it has. So every language is learned, however rare. A temperature fitted on texts kept aside turns
 scores into probabilities.
 """
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from dugout.llm.texts import read_documents, slices, text_fold
 
 SIZE = 1 << 14
-SAMPLE = 6000
+SAMPLE, LEAST = 6000, 100
 EPOCHS = 3
 RATE, BETA, L1, L2 = 0.5, 1.0, 0.02, 0.01
 UNKNOWN = "und"
@@ -124,7 +125,12 @@ def train(docs: DataFrame, language: str = "lang", key: str = "doc_id") -> Langu
                  pa.array([c[a].astype("<u4").tobytes() for c, a in zip(counts, at)], pa.binary())],
                 ["label", "grams", "counts"])
 
-    drawn = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 30)) < int(min(1.0, SAMPLE / max(1, total)) * (1 << 30))
+    sizes = {r.label: r.n for r in docs.groupBy(F.col(language).alias("label")).agg(F.count("*").alias("n")).collect()}
+    if not sizes:
+        return None
+    each = max(LEAST, SAMPLE / len(sizes))
+    share = F.create_map(*(F.lit(x) for label, n in sizes.items() for x in (label, min(1.0, each / n))))[F.col(language)]
+    drawn = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 30)) < share * (1 << 30)
     rows = (docs.filter(drawn).select("text", F.col(language).alias("label"))
             .mapInArrow(vectors, "label STRING, grams BINARY, counts BINARY").collect())
     rows.sort(key=lambda r: (r.label, r.grams, r.counts))
@@ -136,7 +142,7 @@ def train(docs: DataFrame, language: str = "lang", key: str = "doc_id") -> Langu
     for r in rows:
         at = np.frombuffer(r.grams, "<u2").astype(np.int64)
         sparse.append((at, weighted(np.frombuffer(r.counts, "<u4")[None], rarity[at])[0].astype(float)))
-    aside = np.arange(len(rows)) % 5 == 4
+    aside = (np.arange(len(rows)) - np.searchsorted(labels, labels)) % 5 == 4  # never a language's only text
     weights = follow_the_leader([s for s, a in zip(sparse, aside) if not a], labels[~aside], len(languages))
     scores = np.array([sparse[k][1] @ weights[sparse[k][0]] for k in np.flatnonzero(aside)]).reshape(-1, len(languages))
     chosen = labels[aside]
