@@ -161,11 +161,11 @@ def score_history(spark: SparkSession, base: str, model_dir: str | None = None,
 
 def retrain_model(spark: SparkSession, base: str, n_trials: int = 50, seed: int = 42,
                   model_dir: str | None = None,
-                  parallelism: int = search.DEFAULT_PARALLELISM) -> DataFrame:
+                  parallelism: int = search.DEFAULT_PARALLELISM,
+                  ranges: dict = search.RETRAIN_RANGES) -> DataFrame:
     """Tune over all feature rows, refit the best settings and replace the model."""
     rows = _trainable(feature_rows(spark, base))
-    _, best, cv_acc, model = search.parameter_search(spark, rows, n_trials,
-                                                     search.RETRAIN_RANGES, seed, parallelism)
+    _, best, cv_acc, model = search.parameter_search(spark, rows, n_trials, ranges, seed, parallelism)
     model.save(_model_dir(spark, model_dir, "model"))
     return spark.createDataFrame(
         [(rows.count(), best["max_depth"], best["learning_rate"], best["n_trees"],

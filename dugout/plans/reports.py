@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dugout.operators import (calendar, elo, features, form, games, objects, parks, pitches,
-                              schedule, season)
+                              schedule, scheduled, season, starters, teams)
 from dugout.sources.tables import read_table
 
 
@@ -50,6 +50,14 @@ def pregame_form(spark: SparkSession, base: str) -> DataFrame:
     return form.pregame_form(_t(spark, base, "game_logs"))
 
 
+def team_form_table(spark: SparkSession, base: str) -> DataFrame:
+    return teams.team_form_table(_t(spark, base, "game_logs"))
+
+
+def streaks_and_rest(spark: SparkSession, base: str) -> DataFrame:
+    return teams.streaks_and_rest(_t(spark, base, "game_logs"))
+
+
 # Elo
 def season_elo(spark: SparkSession, base: str) -> DataFrame:
     return elo.season_elo(_t(spark, base, "game_logs"))
@@ -117,6 +125,10 @@ def pitch_coverage(spark: SparkSession, base: str) -> DataFrame:
     return pitches.pitch_coverage(_t(spark, base, "game_logs"), _t(spark, base, "pitches"))
 
 
+def starter_form(spark: SparkSession, base: str) -> DataFrame:
+    return starters.starter_form(_t(spark, base, "pitches"))
+
+
 def month_chunks(spark: SparkSession, base: str) -> DataFrame:
     return calendar.season_month_chunks(_t(spark, base, "game_info"))
 
@@ -146,6 +158,12 @@ def schedule_date_mismatch(spark: SparkSession, base: str) -> DataFrame:
     return schedule.schedule_date_mismatch(_t(spark, base, "schedule_feeds"))
 
 
+def scheduled_game_features(spark: SparkSession, base: str) -> DataFrame:
+    return scheduled.scheduled_game_features(
+        _t(spark, base, "schedule_feeds"), _t(spark, base, "game_logs"),
+        _t(spark, base, "park_aliases"), _t(spark, base, "park_factors"))
+
+
 # object listing and parks
 def route_raw_objects(spark: SparkSession, base: str, prefix: str = "raw/") -> DataFrame:
     return objects.route_raw_objects(_t(spark, base, "bucket_objects"), prefix)

@@ -4,7 +4,9 @@ Tables are Parquet (or CSV) folders partitioned by a date-like column.
 Overwrites use dynamic partition overwrite, so a run replaces exactly the
 partitions it writes and leaves the others alone; that also makes a rerun or
 a restart after a lost job idempotent. Appends add files and never touch
-existing ones.
+existing ones. Rows are brought together by partition before they are written,
+large partitions in several tasks, so the number of files follows the data and
+not the number of tasks.
 """
 
 from __future__ import annotations
@@ -19,25 +21,26 @@ from pyspark.sql import functions as F
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by, fmt: str = "parquet",
-                       **options) -> None:
-    """Write ``df``, replacing only the partitions present in it."""
-    (df.write.mode("overwrite").format(fmt)
+def _write_partitions(df: DataFrame, path: str, mode: str, partition_by: str, fmt: str,
+                      clustered: bool, options: dict) -> None:
+    rows = df if clustered else df.hint("rebalance", partition_by)
+    (rows.write.mode(mode).format(fmt)
      .option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-     .options(**options)
-     .partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
-     .save(path))
+     .options(**options).partitionBy(partition_by).save(path))
 
 
-def append_partitions(df: DataFrame, path: str, partition_by, fmt: str = "parquet",
-                      **options) -> None:
+def replace_partitions(df: DataFrame, path: str, partition_by: str, fmt: str = "parquet",
+                       clustered: bool = False, **options) -> None:
+    """Write ``df``, replacing only the partitions present in it. ``clustered``
+    rows are already together by partition and are written as they lie."""
+    _write_partitions(df, path, "overwrite", partition_by, fmt, clustered, options)
+
+
+def append_partitions(df: DataFrame, path: str, partition_by: str, fmt: str = "parquet",
+                      clustered: bool = False, **options) -> None:
     """Append ``df`` to the table at ``path`` (columns bound by name)."""
-    (df.write.mode("append").format(fmt)
-     .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-     .options(**options)
-     .partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
-     .save(path))
+    _write_partitions(df, path, "append", partition_by, fmt, clustered, options)
 
 
 def write_csv_by_year(df: DataFrame, path: str, year_col: str = "year") -> None:
@@ -48,7 +51,7 @@ def write_csv_by_year(df: DataFrame, path: str, year_col: str = "year") -> None:
     """
     part = f"{year_col}_part"
     out = df.withColumn(part, F.col(year_col)).repartition(part)
-    replace_partitions(out, path, part, fmt="csv", header="true")
+    replace_partitions(out, path, part, fmt="csv", clustered=True, header="true")
 
 
 def read_table_or_none(spark: SparkSession, path: str, fmt: str = "parquet"):

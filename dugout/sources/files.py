@@ -10,10 +10,14 @@ filter prunes files.
 from __future__ import annotations
 
 import os
+import re
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 # The declared park-factor table: year and park code, then twelve factors.
 PARK_FACTORS_SCHEMA = (
@@ -53,6 +57,44 @@ def read_season_csvs(spark: SparkSession, folder: str, name_glob: str = "*retros
     return df.withColumn("season", season_from_file_name())
 
 
+# How chunk files are written: quotes doubled within quotes, texts kept to the
+# last blank, an empty text quoted and a NULL not, times to the microsecond.
+CHUNK_OPTIONS = {
+    "header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+# Stands for a quoted empty field while a file is read, which Spark would else
+# take for a NULL (two private-use characters).
+_EMPTY_TEXT = "\uf8f0\uf8f1"
+
+
+def read_chunks(spark: SparkSession, folder: str, schema: StructType, threads: int = 16) -> DataFrame:
+    """All CSV files below ``folder`` as one table, columns taken by header name.
+
+    Files may order their columns differently, lack some (NULL) or have others
+    (left out). A multi-file read binds columns by position, so files are grouped
+    by their header line, each group is read in one scan under its own schema, and
+    the groups are united by name. Header lines are all that is read beforehand.
+    A folder without files gives an empty table.
+    """
+    files = sorted(spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
+                   .text(folder).inputFiles())
+    header = lambda path: tuple(spark.read.option("header", "true").csv(path).columns)
+    layouts = defaultdict(list)
+    with ThreadPoolExecutor(threads) as pool:
+        for path, columns in zip(files, pool.map(header, files)):
+            layouts[columns].append(path)
+    types = {f.name: f for f in schema}
+    whole = spark.createDataFrame([], schema)
+    for columns, paths in layouts.items():
+        own = StructType([types.get(c, StructField(c, StringType())) for c in columns])
+        part = spark.read.options(**CHUNK_OPTIONS, emptyValue=_EMPTY_TEXT, multiLine="true").schema(own).csv(paths)
+        whole = whole.unionByName(part.select(*[
+            F.when(F.col(c) != _EMPTY_TEXT, F.col(c)).when(F.col(c).isNotNull(), "").alias(c)
+            if isinstance(types[c].dataType, StringType) else F.col(c)
+            for c in columns if c in types]), allowMissingColumns=True)
+    return whole
+
+
 def read_season_parquet(spark: SparkSession, folder: str,
                         name_glob: str = "merged_*.parquet") -> DataFrame:
     """All season Parquet files of a folder, with ``season`` from the file name."""
@@ -65,6 +107,10 @@ def read_park_factors_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, PARK_FACTORS_SCHEMA)
 
 
+# Bytes of an object that a copying task holds at a time.
+COPY_BYTES = 16 << 20
+
+
 def copy_routed_objects(routes: DataFrame, source_root: str, dest_root: str) -> DataFrame:
     """Copy each routed object (``name`` -> ``target``) from ``source_root`` to
     ``dest_root``; one row per object with the bytes copied.
@@ -73,7 +119,8 @@ def copy_routed_objects(routes: DataFrame, source_root: str, dest_root: str) ->
     layer, any URI it supports), so a large listing is copied in parallel.
     Objects sharing a target are copied in name order, the last one winning.
     """
-    src_root, dst_root = source_root.rstrip("/"), dest_root.rstrip("/")
+    # Arrow knows the object store that Hadoop calls s3a as s3.
+    src_root, dst_root = (re.sub("^s3a:", "s3:", root.rstrip("/")) for root in (source_root, dest_root))
 
     def copy(batches):
         from pyarrow import fs
@@ -86,9 +133,11 @@ def copy_routed_objects(routes: DataFrame, source_root: str, dest_root: str) ->
                 dst_fs.create_dir(os.path.dirname(dst), recursive=True)
                 with src_fs.open_input_stream(f"{src_base}/{name}") as r, \
                         dst_fs.open_output_stream(dst) as w:
-                    data = r.read()
-                    w.write(data)
-                sizes.append(len(data))
+                    size = 0
+                    while piece := r.read(COPY_BYTES):
+                        w.write(piece)
+                        size += len(piece)
+                sizes.append(size)
             yield pd.DataFrame({"bucket": pdf["bucket"], "name": pdf["name"],
                                 "target": pdf["target"], "bytes": pd.Series(sizes, dtype="int64")})
 

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from dugout.operators.objects import route_raw_objects
 from dugout.sources import files
@@ -52,3 +53,23 @@ def test_copy_routed_objects(spark, workdir):
     assert set(copied) == {"retrosheet/2015/gameinfo.CSV", "external/misc_a.csv", "external/2015.csv"}
     with open(os.path.join(dst, "external/misc_a.csv")) as f:
         assert f.read() == "content of raw/misc/a.csv\n"
+
+
+CHUNK_SCHEMA = "a STRING, n DOUBLE, b STRING, t TIMESTAMP"
+
+
+def test_chunks_of_different_layouts_are_united_by_name(spark, workdir):
+    texts = ["", None, " a ", '"q"', "x\r\ny", "\\", "\\N", ",", "é", "null", "a,\"b\"\n"]
+    moment = dt.datetime(2024, 1, 2, 3, 4, 5, 678901)
+    rows = [(a, n, b, moment) for a in texts for b in ("", None, "\\") for n in (1.5, None)]
+    whole = spark.createDataFrame(rows, CHUNK_SCHEMA)
+    write = lambda df, name: df.write.options(**files.CHUNK_OPTIONS).csv(f"{workdir}/chunks/{name}")
+    write(whole, "all")
+    write(whole.select("t", "b", "a"), "reordered")
+    write(whole.select("b", "a", F.lit("more").alias("extra")).limit(0), "header")
+    with open(f"{workdir}/chunks/only-header.csv", "w") as out:
+        out.write("n,a,extra\n")
+    found = files.read_chunks(spark, f"{workdir}/chunks", whole.schema)
+    want = whole.unionByName(whole.withColumn("n", F.lit(None).cast("double")))
+    assert found.schema == whole.schema
+    assert found.exceptAll(want).isEmpty() and want.exceptAll(found).isEmpty()
