@@ -22,12 +22,34 @@ HALF = np.uint64(32)
 HEAD = struct.Struct("<IIII")
 
 
+# Ids below this are counted and looked up in a table that they index.
+INDEXED = 1 << 22
+
+
+def _distinct(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct ids in order and how often each occurs."""
+    if not len(ids) or ids.max() >= INDEXED:
+        return np.unique(ids, return_counts=True)
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts)
+    return symbols, counts[symbols]
+
+
+def _places(symbols: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Where each id stands among ``symbols``, which hold them all."""
+    if symbols[-1] >= INDEXED:
+        return np.searchsorted(symbols, ids)
+    place = np.zeros(int(symbols[-1]) + 1, np.int64)
+    place[symbols] = np.arange(len(symbols))
+    return place[ids]
+
+
 def frequency_table(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     """Distinct ids, their frequencies scaled to sum to ``2**bits``, and bits.
 
     Every id keeps a frequency of 1 at least; the rounding error goes to the
     most frequent ids."""
-    symbols, counts = np.unique(ids, return_counts=True)
+    symbols, counts = _distinct(ids)
     bits = min(24, max(12, int(len(symbols)).bit_length() + 3))
     total = 1 << bits
     scaled = np.maximum(1, counts * total // max(1, counts.sum()))
@@ -65,7 +87,7 @@ def encode(ids: np.ndarray, table: tuple[np.ndarray, np.ndarray, int]) -> list[b
     rounds = -(-rounds // STRIDE) * STRIDE if blocks > 1 else rounds
     filler = int(np.argmax(scaled))
     place = np.full(blocks * rounds * LANES, filler, np.int64)
-    place[:len(ids)] = np.searchsorted(symbols, ids)
+    place[:len(ids)] = _places(symbols, ids)
     place = place.reshape(blocks, rounds, LANES)
     freq = scaled.astype(np.uint64)
     start = np.cumsum(freq) - freq
