@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dugout.operators import (calendar, elo, features, form, games, objects, parks, pitches,
-                              schedule, scheduled, season, starters, teams)
+from dugout.operators import (calendar, elo, features, form, games, objects, park_estimates, parks,
+                              pitches, pregame_batting, schedule, schedule_changes, scheduled, season,
+                              starters, teams)
 from dugout.sources.tables import read_table
 
 
@@ -129,6 +130,10 @@ def starter_form(spark: SparkSession, base: str) -> DataFrame:
     return starters.starter_form(_t(spark, base, "pitches"))
 
 
+def pregame_batted_balls(spark: SparkSession, base: str) -> DataFrame:
+    return pregame_batting.pregame_batted_balls(_t(spark, base, "game_logs"), _t(spark, base, "pitches"))
+
+
 def month_chunks(spark: SparkSession, base: str) -> DataFrame:
     return calendar.season_month_chunks(_t(spark, base, "game_info"))
 
@@ -158,6 +163,10 @@ def schedule_date_mismatch(spark: SparkSession, base: str) -> DataFrame:
     return schedule.schedule_date_mismatch(_t(spark, base, "schedule_feeds"))
 
 
+def log_schedule_changes(spark: SparkSession, base: str) -> DataFrame:
+    return schedule_changes.log_schedule_changes(_t(spark, base, "schedule_feeds"))
+
+
 def scheduled_game_features(spark: SparkSession, base: str) -> DataFrame:
     return scheduled.scheduled_game_features(
         _t(spark, base, "schedule_feeds"), _t(spark, base, "game_logs"),
@@ -177,6 +186,10 @@ def extract_html_table(spark: SparkSession, base: str) -> DataFrame:
     return parks.extract_html_table(_t(spark, base, "park_pages"))
 
 
+def fill_park_factors(spark: SparkSession, base: str) -> DataFrame:
+    return park_estimates.fill_park_factors(_t(spark, base, "game_logs"), _t(spark, base, "park_factors"))
+
+
 def park_factor_conflicts(spark: SparkSession, base: str) -> DataFrame:
     return parks.park_factor_conflicts(_t(spark, base, "park_factors"))
 

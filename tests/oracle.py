@@ -22,7 +22,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
         return tuple(_norm(x) for x in list(v))
     if isinstance(v, pd.Timestamp):
@@ -34,7 +34,8 @@ def _norm(v):
 
 def rows_of(records, columns):
     out = [tuple(_norm(r[c]) for c in columns) for r in records]
-    return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))
+    # Only the order uses rounded numbers: sums may differ in their last digits.
+    return sorted(out, key=lambda t: tuple((x is None, str(round(x, 6) if isinstance(x, float) else x)) for x in t))
 
 
 def assert_same(spark_df, con, sql, columns=None):

@@ -8,7 +8,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from dugout.operators import schedule, scheduled, starters, teams
+from dugout.operators import (park_estimates, pregame_batting, schedule, schedule_changes, scheduled,
+                              starters, teams)
 from dugout.operators.asof import asof_join
 from dugout.operators.elo_tuning import season_losses, tune_elo
 from dugout.sources.tables import read_table
@@ -21,6 +22,12 @@ CASES = {
         scheduled.scheduled_game_features, ("schedule_feeds", "game_logs", "park_aliases", "park_factors"),
         scheduled.SCHEDULED_GAME_FEATURES_SQL),
     "team_form_table": (teams.team_form_table, ("game_logs",), teams.TEAM_FORM_TABLE_SQL),
+    "log_schedule_changes": (
+        schedule_changes.log_schedule_changes, ("schedule_feeds",), schedule_changes.LOG_SCHEDULE_CHANGES_SQL),
+    "fill_park_factors": (
+        park_estimates.fill_park_factors, ("game_logs", "park_factors"), park_estimates.FILL_PARK_FACTORS_SQL),
+    "pregame_batted_balls": (
+        pregame_batting.pregame_batted_balls, ("game_logs", "pitches"), pregame_batting.PREGAME_BATTED_BALLS_SQL),
     "streaks_and_rest": (teams.streaks_and_rest, ("game_logs",), teams.STREAKS_AND_REST_SQL),
     "starter_form": (starters.starter_form, ("pitches",), starters.STARTER_FORM_SQL)}
 
@@ -138,3 +145,26 @@ def test_elo_candidates_equal_single_runs(spark):
 def test_elo_without_games(spark):
     rows = tune_elo(spark.createDataFrame([], GAME_LOGS), 2024).collect()
     assert len(rows) == 180 and not any(r["best"] or r["train_loss"] for r in rows)
+
+
+def test_changes_turn_a_first_poll_into_the_last(spark):
+    # Payloads made up for the test: a move, a drop, a new game, an empty poll.
+    entry = lambda i, hour, state: (f'{{"gamePk":{i},"gameDate":"2024-05-01T{hour}:00:00Z",'
+                                    f'"status":{{"detailedState":"{state}"}}}}')
+    poll = lambda *games: '{"dates":[{"games":[' + ",".join(games) + "]}]}"
+    payloads = [poll(entry(1, 10, "Scheduled"), entry(2, 12, "Scheduled")),
+                poll(entry(1, 11, "Scheduled"), entry(3, 15, "Scheduled"), entry(3, 16, "Scheduled")), None,
+                poll(entry(1, 11, "Postponed"))]
+    feeds = spark.createDataFrame(
+        [(i, dt.datetime(2024, 4, 30, i), dt.date(2024, 5, 1), "ABC", 200, p) for i, p in enumerate(payloads)],
+        "feed_id BIGINT, fetched_at TIMESTAMP, target_date DATE, team STRING, http_status INT, payload STRING")
+    changes = schedule_changes.log_schedule_changes(feeds).collect()
+    assert sorted((r["feed_id"], r["game_id"], r["change"]) for r in changes) == [
+        (1, 1, "changed"), (1, 2, "dropped"), (1, 3, "added"), (2, 1, "dropped"), (2, 3, "dropped"), (3, 1, "added")]
+    listed = {1: (10, "Scheduled"), 2: (12, "Scheduled")}
+    for r in sorted(changes, key=lambda r: r["feed_id"]):
+        old = listed.pop(r["game_id"], (None, None))
+        assert old == (r["old_datetime"] and r["old_datetime"].hour, r["old_state"])
+        if r["new_datetime"]:
+            listed[r["game_id"]] = (r["new_datetime"].hour, r["new_state"])
+    assert listed == {1: (11, "Postponed")}
