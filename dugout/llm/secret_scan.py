@@ -12,7 +12,9 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -39,6 +41,12 @@ KEY_HEADER = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY")
 STUBS = re.compile(r"(?i)^(?:change_?me|your[_-].*|example.*|placeholder|none|null|true|false|x{4,}|\*+|<.*>|\$\{.*\}|%\(.*\)s)$")
 
 SIGN = re.compile(r":=|=>|=(?!=)|:(?![:/])")
+# Literals that may run over several lines: three quotes, backticks, and indented blocks after | or >.
+LONG_VALUE = re.compile(
+    r'''[ \t]*(?:"""((?:[^"\\]|\\.|"(?!""))*)"""|''' r"""'''((?:[^'\\]|\\.|'(?!''))*)'''|"""
+    r'''`((?:[^`\\]|\\.)*)`|[|>][+-]?[ \t]*\n([ \t]+)(\S[^\n]*(?:\n\4[^\n]*|\n[ \t]*(?=\n))*))''', re.S)
+# A list of quoted literals, which are judged one by one.
+LIST, ITEM = re.compile(r"[ \t]*[\[(]\s*"), re.compile(r"""(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)')\s*,?\s*""")
 VALUE = re.compile(r"""[ \t]*(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([A-Za-z_][A-Za-z0-9_.]*)(?![A-Za-z0-9+/=-])|([A-Za-z0-9+/_.=-]+))""")
 PLUS = re.compile(r"[ \t]*\+")
 NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
@@ -83,6 +91,11 @@ class Value:
         edges = self.edges + edges
         self.edges = edges if len(edges) <= 2 * EDGE else edges[:EDGE] + edges[-EDGE:]
 
+    def literal(self, text: str, start: int, end: int) -> None:
+        if start < end:
+            self.spans.append((start, end))
+            self.add(Counter(text[start:end]), text[start:end])
+
     def take_spans(self) -> list[tuple[int, int]]:
         """The literals that make up the value, through all constants; each is
         given out once only."""
@@ -98,17 +111,28 @@ class Value:
 def assignments(text: str):
     """(name, value) in order, constants followed to what was assigned before."""
     constants: dict[str, Value] = {}
+    inside = 0  # end of the last long literal; none is looked for within another
     for sign in SIGN.finditer(text):
         name = name_before(text, sign.start())
         if not name:
             continue
         value, at = Value(), sign.end()
+        if at >= inside and (m := LONG_VALUE.match(text, at)):
+            inside = m.end()
+            value.literal(text, *m.span(m.lastindex))
+            constants[name] = value
+            yield name, value
+            continue
+        if m := LIST.match(text, at):
+            at = m.end()
+            while m := ITEM.match(text, at):
+                item, at = Value(), m.end()
+                item.literal(text, *m.span(m.lastindex))
+                yield name, item
+            continue
         while m := VALUE.match(text, at):
             if m[3] is None:
-                a, b = m.span(m.lastindex)
-                if a < b:
-                    value.spans.append((a, b))
-                    value.add(Counter(text[a:b]), text[a:b])
+                value.literal(text, *m.span(m.lastindex))
             elif m[3] in constants:
                 value.constants.append(constants[m[3]])
                 value.add(constants[m[3]].letters, constants[m[3]].edges)
@@ -155,8 +179,12 @@ def find_secrets(text: str) -> list[Secret]:
     found += [Secret(m.start(), 2, m.end(), m.start()) for m in HEX.finditer(text)]
     if "=" in text or ":" in text:
         found += [Secret(m.start(), 0, m.end(), m.start(2)) for m in ASSIGN.finditer(text) if len(m[2]) >= MIN_ASSIGNED]
-        found += [Secret(a, 3, b, a) for a, b in named_literals(text)
-                  if not any(s.start <= a and b <= s.end for s in found)]
+        found.sort()
+        starts, ends = [s.start for s in found], list(accumulate((s.end for s in found), max))
+        for a, b in named_literals(text):
+            before = bisect_right(starts, a)
+            if not before or ends[before - 1] < b:
+                found.append(Secret(a, 3, b, a))
     return sorted(found)
 
 
