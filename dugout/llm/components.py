@@ -40,6 +40,8 @@ def connected(edges: DataFrame) -> DataFrame:
         if state == known:
             break
         known, edges = state, _smaller(_larger(edges))
+    else:
+        raise RuntimeError("components did not settle")
     star = edges.filter("a <> b")
     return star.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         star.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

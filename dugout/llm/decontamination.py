@@ -4,7 +4,8 @@ Texts become templates: numbers, names and units turn into typed placeholders
 while the count of words stays; a name or number of several words counts as one
 word. Documents and benchmark items are cut into windows
 at every word, so that any run of ``WINDOW`` shared template words has a window in
-common; shorter items are one window of their own length. A hash join on windows
+common; shorter items are one window of their own length. Items of one or two words
+occur in any text, so they must fill a line or sentence. A hash join on windows
 finds the places; there the whole item is laid over the document, also shifted to
 places nearby where it was found too, as after an added word. Where one value of the
 item meets several values in the document, those words count as different.
@@ -19,6 +20,8 @@ from dugout.llm.texts import read_documents
 from dugout.session import scratch_path
 
 WINDOW = 6
+# Items of up to so many words must fill a line or sentence.
+SHORT = 2
 # Share of an item's words that the document must have at the same places.
 MIN_SHARE = 0.6
 # So many of an item's words in a row are a leak by themselves.
@@ -59,6 +62,22 @@ def item_windows(items: DataFrame) -> DataFrame:
             .select(F.xxhash64("window").alias("hash"), "item", "place"))
 
 
+def bare(text: Column) -> Column:
+    """``plain`` text without punctuation at its end."""
+    return plain(F.regexp_replace(text, r"[\x20\x09-\x0D.!?,;:]+$", ""))
+
+
+def filled_sentences(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """(doc, item, share, reworded) where a whole line or sentence of ``body`` is
+    the item, up to the values of placeholders."""
+    sentences = F.split("body", r"\n|(?<=[.!?])[\x20\x09-\x0D]+")
+    said = docs.select("doc", F.explode(F.array_distinct(F.transform(sentences, bare))).alias("said")).filter("said <> ''")
+    wanted = items.select("item", bare(F.col("text")).alias("text")).withColumn("template", template(F.col("text")))
+    wanted = wanted.filter(F.regexp_replace("template", "<(name|num|unit)>", "").rlike(r"\p{L}"))
+    return said.withColumn("template", template(F.col("said"))).join(wanted, "template").select(
+        "doc", "item", F.lit(1.0).alias("share"), (F.lower("said") != F.lower("text")).alias("reworded"))
+
+
 def leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text",
           item_column: str = "item_id", item_text: str = "text") -> DataFrame:
     """One row for each document and benchmark item it holds: both ids, the
@@ -72,6 +91,9 @@ def leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_col
              .groupBy("text").agg(F.min("item").alias("item")).withColumn("template", template(F.col("text"))))
     items.write.parquet(f"{folder}/items")
     items = spark.read.parquet(f"{folder}/items")
+    brief = F.size(F.split("text", " ")) <= SHORT
+    short, items = items.filter(brief), items.filter(~brief)
+    whole = docs.select(F.col(id_column).alias("doc"), F.col(text_column).alias("body"))
     item_windows(items).write.parquet(f"{folder}/windows")
 
     docs = docs.select(F.col(id_column).alias("doc"), plain(F.col(text_column)).alias("body"))
@@ -104,8 +126,10 @@ def leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_col
     laid = laid.select("doc", "item", "slots", (F.length(F.replace("marks", F.lit("0"), F.lit(""))) / F.length("marks")).alias("share"),
                        F.col("marks").contains("1" * LONG_RUN).alias("long"))
     reworded = F.exists("slots", lambda p: p["a"] != p["b"])
-    best = F.max(F.struct("share", reworded.alias("reworded"))).alias("best")
-    return (laid.filter(F.col("long") | (F.col("share") >= MIN_SHARE)).groupBy("doc", "item").agg(best)
+    held = laid.filter(F.col("long") | (F.col("share") >= MIN_SHARE)).select("doc", "item", "share", reworded.alias("reworded"))
+    if not short.isEmpty():
+        held = held.union(filled_sentences(whole, short))
+    return (held.groupBy("doc", "item").agg(F.max(F.struct("share", "reworded")).alias("best"))
             .select(F.col("doc").alias(id_column), F.col("item").alias(item_column), "best.*"))
 
 

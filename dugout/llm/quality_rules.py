@@ -5,8 +5,10 @@ windows. Texts beyond the fixed limits fail. For the others a vector of
 transformed shares is compared with texts of the same language and source: a
 minimum-covariance-determinant estimate finds centre and spread of the three
 quarters that lie closest together, and texts at a large Mahalanobis distance
-are rejected. All of it is DataFrame expressions and aggregates; estimates are
-one row for each group and are never collected.
+are rejected. Groups too small for an estimate take that of a wider one. All of it
+is DataFrame expressions and aggregates; estimates are one row for each group and
+are never collected. Joins on a group add a random number to the key, so that a
+group of many texts is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -28,8 +30,12 @@ FLOORS = {"word_length": 0.08, "symbols": 0.05, "capitals": 0.10, "marks": 0.12,
 CORE = 0.75
 # Consistency factor of the core's variance for a normal distribution in five dimensions.
 SPREAD = 1.6
-STEPS = 3
+# An estimate is final once a step lowers the logarithm of its determinant by less.
+SETTLED = 1e-3
+# Fewer usable texts than this get no estimate of their own.
 MIN_GROUP = 50
+# Over so many keys the texts of each group are spread in joins.
+SPLITS = 64
 # Squared distance that one in 10 million texts of a normal distribution exceeds.
 LIMIT = 42.0
 
@@ -102,38 +108,82 @@ def distance(rows: DataFrame) -> DataFrame:
     return rows.withColumn("d2", sum(F.col(f"z_{a}") ** 2 for a in names))
 
 
-def estimates(rows: DataFrame) -> DataFrame:
-    """Centre and Cholesky factor of each group's rows."""
+def estimates(rows: DataFrame, *keys: str) -> DataFrame:
+    """Centre, Cholesky factor and ``size``, the determinant's logarithm, of each group's rows."""
     names = list(FLOORS)
     pairs = [(a, b) for i, a in enumerate(names) for b in names[:i + 1]]
-    out = rows.groupBy("kind").agg(
+    out = rows.groupBy(*keys).agg(
         *(F.avg(a).alias(f"m_{a}") for a in names), *(F.covar_pop(a, b).alias(f"c_{a}_{b}") for a, b in pairs))
     for a, b in pairs:
         value = F.col(f"c_{a}_{b}") * SPREAD + (FLOORS[a] ** 2 if a == b else 0)
         for k in names[:names.index(b)]:
             value -= F.col(f"l_{a}_{k}") * F.col(f"l_{b}_{k}")
         out = out.withColumn(f"l_{a}_{b}", F.sqrt(value) if a == b else value / F.col(f"l_{b}_{b}"))
-    return out.drop(*(f"c_{a}_{b}" for a, b in pairs))
+    return out.drop(*(f"c_{a}_{b}" for a, b in pairs)).withColumn("size", 2 * sum(F.log(f"l_{a}_{a}") for a in names))
+
+
+def first_estimates(rows: DataFrame) -> DataFrame:
+    """Three starts for each ``kind``: all rows, and the medians with the quartiles'
+    distance and with the least deviations as spread."""
+    names = list(FLOORS)
+    quarters = rows.groupBy("kind").agg(*(F.percentile_approx(a, [0.25, 0.5, 0.75]).alias(a) for a in names))
+    found = estimates(rows, "kind").withColumn("start", F.lit(0))
+    wide = {a: F.greatest((F.col(a)[2] - F.col(a)[0]) / 1.35, F.lit(FLOORS[a])) for a in names}
+    for start, spread in enumerate((wide, {a: F.lit(FLOORS[a]) for a in names}), 1):
+        found = found.unionByName(quarters.select(
+            "kind", *(F.col(a)[1].alias(f"m_{a}") for a in names),
+            *((spread[a] if a == b else F.lit(0.0)).alias(f"l_{a}_{b}") for i, a in enumerate(names) for b in names[:i + 1]),
+            F.lit(0.0).alias("size"), F.lit(start).alias("start")))
+    return found.withColumn("size", F.lit(float("inf")))
+
+
+def spread_out(groups: DataFrame) -> DataFrame:
+    """Each row once for every value of ``split``."""
+    return groups.withColumn("split", F.explode(F.sequence(F.lit(0), F.lit(SPLITS - 1))))
 
 
 def robust_estimates(rows: DataFrame) -> DataFrame:
-    """Minimum covariance determinant of each ``kind``, from a start at medians
-    and by repeated concentration on the closest rows."""
+    """Minimum covariance determinant of each ``kind``: from every start, the
+    estimate moves to the closest rows until its determinant stops falling; the
+    smallest one counts. ``rows`` carry ``split``."""
     spark, folder = rows.sparkSession, scratch_path(rows.sparkSession, "quality-estimates")
-    names = list(FLOORS)
-    thirds = rows.groupBy("kind").agg(*(F.percentile_approx(a, [0.25, 0.5, 0.75]).alias(a) for a in names))
-    now = thirds.select(
-        "kind", *(F.col(a)[1].alias(f"m_{a}") for a in names),
-        *((F.greatest((F.col(a)[2] - F.col(a)[0]) / 1.35, F.lit(FLOORS[a])) if a == b else F.lit(0.0)).alias(f"l_{a}_{b}")
-          for i, a in enumerate(names) for b in names[:i + 1]))
-    for step in range(STEPS + 1):
-        now.write.parquet(f"{folder}/{step}")
-        now = spark.read.parquet(f"{folder}/{step}")
-        if step < STEPS:
-            placed = distance(rows.join(now, "kind")).select("kind", "d2", *names)
-            core = placed.groupBy("kind").agg(F.percentile_approx("d2", CORE).alias("edge"))
-            now = estimates(placed.join(core, "kind").filter("d2 <= edge"))
-    return now
+    names, keys = list(FLOORS), ["kind", "start"]
+    first_estimates(rows).write.parquet(f"{folder}/first")
+    now = spark.read.parquet(f"{folder}/first")
+    steps = []
+    while not steps or not now.isEmpty():
+        edges = distance(rows.join(spread_out(now), ["kind", "split"])).groupBy(*keys).agg(
+            F.percentile_approx("d2", CORE).alias("edge"))
+        path = f"{folder}/{len(steps)}"
+        now.join(edges, keys).write.parquet(f"{path}-edges")
+        edged = spark.read.parquet(f"{path}-edges")
+        core = distance(rows.join(spread_out(edged), ["kind", "split"])).filter("d2 <= edge").select(*keys, *names)
+        before = edged.select(*keys, F.col("size").alias("before"))
+        estimates(core, *keys).join(before, keys).write.parquet(path)
+        steps.append(path)
+        now = spark.read.parquet(path).filter(F.col("before") - F.col("size") > SETTLED).drop("before")
+    found = spark.read.parquet(*steps).drop("before")
+    best = F.min_by(F.struct(*(c for c in found.columns if c[:2] in ("m_", "l_"))), F.struct("size", "start"))
+    return found.groupBy("kind").agg(best.alias("best")).select("kind", "best.*")
+
+
+def comparison_groups(usable: DataFrame) -> DataFrame:
+    """For each ``language`` and ``origin`` the ``kind`` whose estimate judges its
+    texts, and ``feeds``, the kinds that its texts are counted in.
+
+    A source with ``MIN_GROUP`` texts of a language stands for itself. Smaller ones
+    are taken together; if they are still too few, the whole language counts, and
+    after that the whole table."""
+    groups = usable.groupBy("language", "origin").agg(F.count("*").alias("n"))
+    own, language = F.col("n") >= MIN_GROUP, Window.partitionBy("language")
+    level = F.when(own, 3).when(F.sum(F.when(~own, F.col("n"))).over(language) >= MIN_GROUP, 2).when(
+        F.sum("n").over(language) >= MIN_GROUP, 1).otherwise(0)
+    kind = lambda k: F.xxhash64(F.lit(k), *["language", "origin"][:(0, 1, 1, 2)[k]])
+    groups = groups.select("language", "origin", level.alias("level"))
+    needed = F.max(F.col("level") == 1).over(language)
+    return groups.select("language", "origin", F.coalesce(*(F.when(F.col("level") == k, kind(k)) for k in range(4))).alias("kind"),
+                         F.array_compact(F.array(F.when(F.col("level") == 3, kind(3)), F.when(F.col("level") == 2, kind(2)),
+                                                 F.when(needed, kind(1)), kind(0))).alias("feeds"))
 
 
 def quality_verdicts(docs: DataFrame, text_column: str = "text", language: str = "lang",
@@ -141,30 +191,38 @@ def quality_verdicts(docs: DataFrame, text_column: str = "text", language: str =
     """Every column of ``docs`` but the text, with the counts, ``base_failed``,
     ``distance`` (squared, null where there is no estimate) and ``kept``.
 
-    Sources with under ``MIN_GROUP`` usable texts of a language are taken
-    together; if even those are fewer, or the language is null and rare, the
-    texts are kept. Null languages and sources are groups of their own."""
+    Texts are compared with their ``comparison_groups``; a table with under
+    ``MIN_GROUP`` usable texts has no estimate, and they are kept. Null languages and
+    sources are groups of their own. Columns of ``docs`` named like a new one are
+    replaced."""
     spark, folder = docs.sparkSession, scratch_path(docs.sparkSession, "quality-statistics")
-    carried = F.struct(*(F.col(c) for c in docs.columns if c != text_column)).alias("row")
-    text_statistics(docs.select(carried, F.col(language).alias("language"), F.col(source).alias("origin"),
-                                F.col(text_column).alias("text"))).write.parquet(folder)
+    shown = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+    carried = [c for c in docs.columns if c.lower() not in {text_column.lower(), *shown, "distance", "kept"}]
+    row = F.struct(*carried) if carried else F.struct(F.lit(None).alias("none"))
+    text_statistics(docs.select(row.alias("row"), F.col(language).alias("language"), F.col(source).alias("origin"),
+                                F.col(text_column).alias("text"))).withColumn(
+        "split", F.pmod(F.monotonically_increasing_id(), F.lit(SPLITS)).cast("int")).write.parquet(folder)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     rows = spark.read.parquet(folder).withColumn("base_failed", failed).withColumns(vector())
     usable = rows.filter("not base_failed")
-    groups = usable.groupBy("language", "origin").agg(F.count("*").alias("n"))
-    own = F.col("n") >= MIN_GROUP
-    groups = groups.withColumn("kind", F.xxhash64("language", F.when(own, F.col("origin")), own))
-    pooled = groups.withColumn("n", F.sum("n").over(Window.partitionBy("kind"))).filter(F.col("n") >= MIN_GROUP)
-    pooled.select("language", "origin", "kind").write.parquet(f"{folder}-groups")
-    kinds = spark.read.parquet(f"{folder}-groups")
-    same = lambda left: left.language.eqNullSafe(kinds.language) & left.origin.eqNullSafe(kinds.origin)
-    names = list(FLOORS)
-    found = robust_estimates(usable.join(kinds, same(usable)).select("kind", *names))
-    placed = distance(rows.join(kinds, same(rows), "left").drop(kinds.language).drop(kinds.origin)
-                      .join(found, "kind", "left"))
+    comparison_groups(usable).write.parquet(f"{folder}-groups")
+    groups = spark.read.parquet(f"{folder}-groups")
+    alone = groups.filter(F.col("kind") == F.xxhash64(F.lit(0))).isEmpty()
+    feeds = F.filter("feeds", lambda k: k != F.xxhash64(F.lit(0))) if alone else F.col("feeds")
+
+    def placed(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+        right = spread_out(right).withColumnsRenamed({"language": "of_language", "origin": "of_origin", "split": "of_split"})
+        same = (F.col("language").eqNullSafe(F.col("of_language")) & F.col("origin").eqNullSafe(F.col("of_origin"))
+                & (F.col("split") == F.col("of_split")))
+        return left.join(right, same, how)
+
+    placed(usable, groups).select(F.explode(feeds).alias("kind"), "split", *FLOORS).write.parquet(f"{folder}-vectors")
+    vectors = spark.read.parquet(f"{folder}-vectors")
+    enough = vectors.groupBy("kind").agg(F.count("*").alias("n")).filter(F.col("n") >= MIN_GROUP).select("kind")
+    found = groups.drop("feeds").join(robust_estimates(vectors).join(enough, "kind"), "kind")
+    judged = distance(placed(rows, found, "left"))
     kept = ~F.col("base_failed") & F.coalesce(F.col("d2") <= LIMIT, F.lit(True))
-    return placed.select("row.*", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                         "base_failed", F.col("d2").alias("distance"), kept.alias("kept"))
+    return judged.select(*(F.col("row")[c].alias(c) for c in carried), *shown, F.col("d2").alias("distance"), kept.alias("kept"))
 
 
 def without_rejects(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
