@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dugout.operators import (calendar, elo, features, form, games, objects, park_estimates, parks,
                               pitches, pregame_batting, schedule, schedule_changes, scheduled, season,
-                              starters, teams)
+                              standings, starters, teams)
 from dugout.sources.tables import read_table
 
 
@@ -138,6 +138,10 @@ def month_chunks(spark: SparkSession, base: str) -> DataFrame:
     return calendar.season_month_chunks(_t(spark, base, "game_info"))
 
 
+def project_standings(spark: SparkSession, base: str) -> DataFrame:
+    return standings.project_standings(_t(spark, base, "game_logs"))
+
+
 # features
 def daily_features(spark: SparkSession, base: str, start=None, end=None) -> DataFrame:
     return features.daily_features(_t(spark, base, "game_info"), _t(spark, base, "pitches"),

@@ -3,12 +3,15 @@
 import csv
 import datetime as dt
 import glob
+import math
 import os
 
 from pyspark.sql import functions as F
 
+from dugout.ml.model import WinModel
 from dugout.operators import features
 from dugout.operators.season import PREGAME_TRAINING_TABLE_SQL
+from dugout.operators.starters import starter_form
 from dugout.plans import forecasts, models
 from dugout.sources.tables import read_table
 from tests.oracle import assert_same, duck
@@ -68,6 +71,39 @@ def test_fixed_forecasters_match_sql(spark, sf001):
     assert all(games[s, "model"] == games[s, "elo"] for s, _ in games)
 
 
+def test_feature_groups_are_left_out_in_turn(spark, sf001, workdir):
+    rows = {r["left_out"]: r for r in forecasts.compare_feature_groups(spark, sf001, 2024, workdir, SMALL).collect()}
+    assert set(rows) == {"none", *forecasts.FEATURE_GROUPS}
+    stored = spark.read.parquet(f"{workdir}/features")
+    counted = "SELECT count(DISTINCT game_id) FROM game_logs WHERE home_score + away_score IS NOT NULL AND year(date) "
+    n_train, n_test = (duck(sf001).execute(counted + years).fetchone()[0] for years in ("< 2024", "= 2024"))
+    assert {(r["n_train"], r["n_test"]) for r in rows.values()} == {(n_train, n_test)}
+    # These tables are too small for a pitcher's fourth start of a season.
+    assert all(not stored.where(F.col(c).isNotNull()).isEmpty() for name, group in forecasts.FEATURE_GROUPS.items()
+               for c in group if name != "starters")
+
+    test = stored.where("season = 2024")
+    scored = WinModel.load(spark, f"{workdir}/model").score(test, ("label",)).collect()
+    right = sum((r["probability"] > 0.5) == (r["label"] == 1) for r in scored) / n_test
+    loss = -sum(math.log(r["probability"] if r["label"] else 1 - r["probability"]) for r in scored) / n_test
+    assert abs(rows["none"]["accuracy"] - right) < 1e-9 and abs(rows["none"]["log_loss"] - loss) < 1e-9
+    nothing = forecasts.compare_feature_groups(spark, sf001, 1990, params=SMALL).collect()
+    assert len(nothing) == 7 and all(r["n_train"] == 0 and r["accuracy"] is None for r in nothing)
+
+
+def test_starters_of_both_sides_reach_their_game(spark, sf001):
+    # One pitcher starts every home game, so that previous starts exist.
+    pitches = read_table(spark, sf001, "pitches").withColumn(
+        "pitcher", F.when(F.col("inning_topbot") == "Top", 7).otherwise(F.col("pitcher")))
+    logs = read_table(spark, sf001, "game_logs")
+    values = forecasts.all_pregame_values(logs, pitches, read_table(spark, sf001, "park_factors"))
+    got = {r["game_id"]: r["xwoba_prev3_home"] for r in values.where("xwoba_prev3_home IS NOT NULL").collect()}
+    games = {r["game_id"] for r in logs.where("home_score + away_score IS NOT NULL").collect()}
+    starts = starter_form(pitches).where("side = 'home' AND xwoba_prev3 IS NOT NULL").collect()
+    want = {r["game_id"]: r["xwoba_prev3"] for r in starts if r["game_id"] in games}
+    assert want and got.keys() == want.keys() and all(math.isclose(got[g], want[g]) for g in want)
+
+
 STORED_MEANS_SQL = """
 WITH p AS (
   SELECT TRY_CAST(game_date AS DATE) AS day, home_team, away_team, CASE WHEN isnan(launch_speed) THEN NULL
