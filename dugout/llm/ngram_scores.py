@@ -1,19 +1,20 @@
 """N-gram language model in Elias-Fano tries, and document scores from it.
 
 Training counts n-grams of whole texts in the tasks that read them and deals
-the counts out by first word. Each group becomes one trie file in the shared
+the counts out by first word, those of frequent first words by the second word too,
+so that no group grows with one word. Each group becomes one trie file in the shared
 folder with a level for each length. Monotone pointers say where an entry's
 children lie in the next level. A child's key is its place among them as the
 next word's hash foretells it, so keys rise evenly along the level and a child
-is found by a short successor search within its context. Levels carry quantised discounted probabilities and back-off
-weights. Scoring tasks map the files and look up all n-grams of a batch.
+is found by a short successor search within its context. Levels carry quantised
+discounted probabilities and back-off weights. Scoring tasks map the files and look up all n-grams of a batch.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dugout.llm import elias_fano
@@ -30,6 +31,9 @@ STEP = 1 / 32
 BEGIN, END = np.uint64(1), np.uint64(2)
 HALF = np.uint64(32)
 FLUSH = 2_000_000
+# Text for each trie file, and texts in the sample that shows which first words are frequent.
+GROUP_BYTES = 64 << 20
+SAMPLE = 4000
 
 
 def token_rows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -70,18 +74,60 @@ def summed(first: np.ndarray, tail: np.ndarray, counts: np.ndarray):
     return first[at], tail[at], np.add.reduceat(counts[order], at, dtype=np.int64)
 
 
-def group_of(first: np.ndarray, groups: int) -> np.ndarray:
-    return (first % np.uint64(groups)).astype(np.int64)
+class Layout:
+    """How n-grams are dealt out to ``groups``: by their first word, or by their
+    first two if the first is one of ``split`` (sorted hashes)."""
 
+    def __init__(self, groups: int, split: np.ndarray):
+        self.groups, self.split = groups, split
 
-def count_ngrams(docs: DataFrame, groups: int) -> DataFrame:
+    def places(self, first: np.ndarray) -> np.ndarray:
+        """Each word's place in ``split``, or -1."""
+        if not len(self.split):
+            return np.full(len(first), -1)
+        at = np.minimum(np.searchsorted(self.split, first), len(self.split) - 1)
+        return np.where(self.split[at] == first, at, -1)
+
+    def group_of(self, first: np.ndarray, tail: np.ndarray) -> np.ndarray:
+        second = np.where(self.places(first) >= 0, tail >> HALF, np.uint64(0))
+        return ((first + second) % np.uint64(self.groups)).astype(np.int64)
+
+
+def plan_layout(docs: DataFrame) -> Layout:
+    """A group for each ``GROUP_BYTES`` of text, and two at least for each shuffle
+    partition of the session, as a task holds one at a time.
+
+    About ``SAMPLE`` texts show which words start over a quarter of a group's
+    share of all n-grams. They decide only where n-grams lie, never a score."""
+    spark = docs.sparkSession
+    rows, size = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    groups = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), (size or 0) // GROUP_BYTES)
+
+    def frequent(batches):
+        for batch in slices(batches):
+            words, counts = np.unique(token_rows(batch.column("text"))[0], return_counts=True)
+            total = counts.sum()
+            often = counts * 8 * groups > total
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.append(words[often], np.uint64(0)).view(np.int64)), pa.array(np.append(counts[often], total))],
+                ["word", "n"])
+
+    some = docs.select("text").sample(min(1.0, SAMPLE / max(1, rows)), seed=0)
+    counts = some.mapInArrow(frequent, "word BIGINT, n BIGINT").groupBy("word").agg(F.sum("n").alias("n"))
+    total = F.max(F.when(F.col("word") == 0, F.col("n"))).over(Window.partitionBy())
+    found = counts.withColumn("total", total).filter(F.col("n") * 4 * groups > F.col("total")).filter("word <> 0").collect()
+    return Layout(groups, np.sort(np.array([r.word for r in found], np.int64).view(np.uint64)))
+
+
+def count_ngrams(docs: DataFrame, layout: Layout) -> DataFrame:
     """Packed n-gram counts: for each task and group, first words, the two
     words after them, and counts."""
     def packed(first, tail, counts):
         first, tail, counts = summed(first, tail, counts)
-        order = np.argsort(group_of(first, groups), kind="stable")
-        cuts = np.searchsorted(group_of(first, groups)[order], np.arange(groups + 1))
-        used = [g for g in range(groups) if cuts[g + 1] > cuts[g]]
+        group = layout.group_of(first, tail)
+        order = np.argsort(group, kind="stable")
+        cuts = np.searchsorted(group[order], np.arange(layout.groups + 1))
+        used = np.flatnonzero(np.diff(cuts))
         cut = lambda a: [a[order[cuts[g]:cuts[g + 1]]].tobytes() for g in used]
         firsts, runs = [], []
         for g in used:
@@ -156,35 +202,49 @@ def build_trie(first: np.ndarray, tail: np.ndarray, counts: np.ndarray) -> dict[
 
 
 class NgramModel:
-    """Where the trie files lie, and the totals of the training tokens."""
+    """Where the trie files lie, the totals of the training tokens, and over all
+    files how often each split first word occurs and how many words follow it."""
 
-    def __init__(self, files: SharedFolder, groups: set[int], spread: int, tokens: int, types: int):
-        self.files, self.groups, self.spread, self.tokens, self.types = files, groups, spread, tokens, types
+    def __init__(self, files: SharedFolder | None, layout: Layout, groups: set[int], tokens: int, types: int,
+                 counts: np.ndarray, kinds: np.ndarray):
+        self.files, self.layout, self.groups, self.tokens, self.types = files, layout, groups, tokens, types
+        self.counts, self.kinds = counts, kinds
 
 
 def train(docs: DataFrame) -> NgramModel:
-    """Count the n-grams of ``text`` over all rows and write the tries, two for
-    each shuffle partition of the session, as a task holds one at a time."""
+    """Count the n-grams of ``text`` over all rows and write the tries."""
     spark = docs.sparkSession
-    spread = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    layout = plan_layout(docs)
     folder = scratch_path(spark, "ngram-model")
 
     def built(key, table):
         group = key[0].as_py()
         parts = [[np.frombuffer(x.as_py(), kind) for x in table.column(name)]
                  for name, kind in (("first", "<u8"), ("runs", "<u4"), ("tail", "<u8"), ("counts", "<u4"))]
-        trie = build_trie(*summed(np.concatenate([np.repeat(f, r) for f, r in zip(parts[0], parts[1])]),
-                                  np.concatenate(parts[2]), np.concatenate(parts[3])))
+        first, tail, counts = summed(np.concatenate([np.repeat(f, r) for f, r in zip(parts[0], parts[1])]),
+                                     np.concatenate(parts[2]), np.concatenate(parts[3]))
+        del parts
+        words = first[np.append(True, first[1:] != first[:-1])]
+        trie = build_trie(first, tail, counts)
         write_arrays(f"{folder}/{group}", trie)
-        begins = elias_fano.find({k[:-1]: v for k, v in trie.items() if k[-1] == "1"}, np.array([BEGIN]))[0]
-        texts = int(trie["count"][begins]) if begins >= 0 else 0
-        return pa.table({"group": [group], "tokens": [int(trie["count"].sum()) - texts],
-                         "types": [len(trie["count"]) - int(begins >= 0)]})
-
-    made = count_ngrams(docs, spread).groupBy("group").applyInArrow(
-        built, "group BIGINT, tokens BIGINT, types BIGINT").collect()
-    files = SharedFolder(spark, folder) if made else None
-    return NgramModel(files, {r.group for r in made}, spread, sum(r.tokens for r in made), sum(r.types for r in made))
+        count, kinds, place = trie["count"], np.diff(trie["children1"].astype(np.int64)), layout.places(words)
+        split = place >= 0
+        whole = ~split & (words != BEGIN)
+        return pa.table({"group": np.full(1 + split.sum(), group), "place": np.append(-1, place[split]),
+                         "n": np.append(count[whole].sum(), count[split]), "kinds": np.append(whole.sum(), kinds[split])})
+
+    made = {r.place: r for r in count_ngrams(docs, layout).groupBy("group").applyInArrow(
+        built, "group BIGINT, place BIGINT, n BIGINT, kinds BIGINT").groupBy("place").agg(
+        F.sum("n").alias("n"), F.sum("kinds").alias("kinds"),
+        F.collect_set(F.when(F.col("place") < 0, F.col("group"))).alias("groups")).collect()}
+    rest = made.pop(-1, None)
+    counts, kinds = np.zeros((2, len(layout.split)), np.int64)
+    for place, r in made.items():
+        counts[place], kinds[place] = r.n, r.kinds
+    words = layout.split != BEGIN
+    return NgramModel(SharedFolder(spark, folder) if rest else None, layout, set(rest.groups) if rest else set(),
+                      (rest.n if rest else 0) + int(counts[words].sum()),
+                      (rest.kinds if rest else 0) + int((counts[words] > 0).sum()), counts, kinds)
 
 
 def look_up(model: NgramModel, tries: dict, tokens: np.ndarray, sizes: np.ndarray):
@@ -195,9 +255,10 @@ def look_up(model: NgramModel, tries: dict, tokens: np.ndarray, sizes: np.ndarra
     count = np.zeros(n, np.int64)
     share = np.zeros((2, n))
     weight = np.ones((2, n))
-    group = group_of(tokens, model.spread)
+    group = model.layout.group_of(tokens, tail)
+    split = model.layout.places(tokens)
     order = np.argsort(group, kind="stable")
-    cuts = np.searchsorted(group[order], np.arange(model.spread + 1))
+    cuts = np.searchsorted(group[order], np.arange(model.layout.groups + 1))
     real = lambda codes: 10.0 ** (-STEP * codes)
     for g in model.groups:
         at = order[cuts[g]:cuts[g + 1]]
@@ -221,6 +282,13 @@ def look_up(model: NgramModel, tries: dict, tokens: np.ndarray, sizes: np.ndarra
             share[level - 2, at + level - 1] = real(whole[f"share{level}"][place])
             if level == 2:
                 weight[1, at + 1] = real(whole["weight2"][place])
+    # A file knows its own part of a split word; shares and weights are of the whole.
+    at = np.flatnonzero(split >= 0)
+    at = at[model.counts[split[at]] > 0]
+    whole = model.counts[split[at]]
+    inner = at + 1 < n
+    share[0, at[inner] + 1] *= count[at[inner]] / whole[inner]
+    count[at], weight[0, at] = whole, DISCOUNT * model.kinds[split[at]] / whole
     return count, share, weight
 
 
