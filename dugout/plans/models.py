@@ -207,15 +207,15 @@ def _season_fit(train: DataFrame, mode: str, seed: int, n_trials: int, paralleli
 
 def walk_forward(spark: SparkSession, base: str, start: int = BACKTEST_START,
                  end: int = BACKTEST_END, mode: str = "default", model_dir: str | None = None,
-                 seed: int = 42, n_trials: int = 50, season_threads: int = 8,
+                 seed: int = 42, n_trials: int = 50, season_threads: int = 12,
                  parallelism: int = 1):
     """For each season: train on earlier seasons, test on it, save the model.
 
     Returns ``(metrics, predictions)``. The feature rows are computed once
     and persisted for all seasons; seasons are fitted concurrently
     (``season_threads`` seasons at a time, each search with ``parallelism``
-    concurrent candidate fits; about eight fits in flight keep a local
-    scheduler busy without saturating it).
+    concurrent candidate fits; a fit leaves cores idle between its short
+    stages, so all seasons of a usual backtest run side by side).
     """
     model_dir = _model_dir(spark, model_dir, f"backtest_{mode}")
     rows = feature_rows(spark, base).persist()
