@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import uuid
 
 import numpy as np
@@ -17,10 +18,16 @@ from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 
+def store_of(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path of ``uri``. Arrow knows the object store that
+    Hadoop calls s3a as s3."""
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
 def write_arrays(uri: str, arrays: dict[str, np.ndarray]) -> None:
     """Write ``arrays`` to one file. It appears under its name only when it is
     whole, so that a repeated task replaces it by the same file."""
-    store, path = fs.FileSystem.from_uri(uri)
+    store, path = store_of(uri)
     store.create_dir(os.path.dirname(path), recursive=True)
     at, index = 0, {}
     for name, a in arrays.items():
@@ -50,7 +57,7 @@ class SharedFolder:
     """A folder of mapped files as tasks see it."""
 
     def __init__(self, spark: SparkSession, uri: str):
-        store, path = fs.FileSystem.from_uri(uri)
+        store, path = store_of(uri)
         self.path = path if isinstance(store, fs.LocalFileSystem) else None
         self.name = os.path.basename(path)
         if self.path is None:
