@@ -43,9 +43,12 @@ def plain(text: Column) -> Column:
 
 def template(text: Column) -> Column:
     """Placeholders in the place of numbers, of units after numbers, and of
-    capitalised words within a sentence; the rest in lower case."""
-    text = F.regexp_replace(text, r"\p{Lu}(?<=[\p{Ll},;] .)\p{L}*(?:\xA0\p{Lu}\p{L}*)*", "<name>")
-    text = F.regexp_replace(text, r"[0-9]+(?:[.,:/\xA0][0-9]+)*", "<num>")
+    capitalised words within a sentence; the rest in lower case.
+
+    Groups repeat possessively (``*+``): otherwise a run of thousands of numbers or
+    names, as in a table, overflows the stack and ends the executor."""
+    text = F.regexp_replace(text, r"\p{Lu}(?<=[\p{Ll},;] .)\p{L}*(?:\xA0\p{Lu}\p{L}*)*+", "<name>")
+    text = F.regexp_replace(text, r"[0-9]+(?:[.,:/\xA0][0-9]+)*+", "<num>")
     units = "|".join(UNITS)
     text = F.when(text.contains("<num>"), F.regexp_replace(text, rf"(<num>\S? ?)(?:{units})(?![\p{{L}}\p{{N}}])", "$1<unit>")).otherwise(text)
     return F.lower(text)
