@@ -211,3 +211,10 @@ def test_next_day_scores_use_the_saved_model(spark, sf001, workdir):
     assert "game_id,home_team,away_team,win_prob" in {r["value"] for r in lines.collect()}
     with pytest.raises(Exception, match="PATH_NOT_FOUND|does not exist"):
         models.score_history(spark, sf001, os.path.join(workdir, "no-model"))
+
+
+def test_backtest_predictions_are_stored_not_scored_again(spark, sf001, monkeypatch):
+    monkeypatch.setattr(models, "fit_win_model", lambda train, params, seed: fit_win_model(train, {"n_trees": 1}, seed))
+    predictions = models.backtest_predictions(spark, sf001, start=2025, end=2026)
+    assert predictions.inputFiles() and all("backtest-predictions" in f for f in predictions.inputFiles())
+    assert {r["season"] for r in predictions.select("season").distinct().collect()} == {2025, 2026}
