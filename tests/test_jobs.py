@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from dugout.ml.model import WinModel, fit_win_model
+from dugout.ml.model import WinModel, fit_win_model, sized
 from dugout.plans import models, pipelines
 from dugout.sinks.writers import load_mapping_json, write_mapping_json
 
@@ -218,3 +218,7 @@ def test_backtest_predictions_are_stored_not_scored_again(spark, sf001, monkeypa
     predictions = models.backtest_predictions(spark, sf001, start=2025, end=2026)
     assert predictions.inputFiles() and all("backtest-predictions" in f for f in predictions.inputFiles())
     assert {r["season"] for r in predictions.select("season").distinct().collect()} == {2025, 2026}
+
+
+def test_training_rows_are_dealt_over_many_tasks(spark):
+    assert sized(spark.range(200_000), 200_000).rdd.getNumPartitions() == 8
