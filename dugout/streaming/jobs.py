@@ -31,6 +31,7 @@ from dugout.operators import schedule as schedule_ops
 from dugout.operators.pitches import MEASURES
 from dugout.functions.numeric import nan_to_null
 from dugout.session import scratch_path
+from dugout.sinks.writers import open_files
 from dugout.sources.tables import read_table
 
 BATCH_COL = "batch_id"
@@ -76,9 +77,10 @@ def write_batch(df: DataFrame, batch_id: int, log_path: str, partition_by=()) ->
     The batch id is the last partition column; a replayed batch rewrites
     exactly the partitions it wrote before.
     """
-    (df.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).write
-     .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by, BATCH_COL).parquet(log_path))
+    with open_files(df.sparkSession):
+        (df.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).write
+         .mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partition_by, BATCH_COL).parquet(log_path))
 
 
 def current_rows(log: DataFrame, key_cols) -> DataFrame:

@@ -5,11 +5,12 @@ import json
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from dugout.ml.model import WinModel, fit_win_model, sized
 from dugout.plans import models, pipelines
-from dugout.sinks.writers import load_mapping_json, write_mapping_json
+from dugout.sinks.writers import load_mapping_json, replace_partitions, write_mapping_json
 
 
 
@@ -222,3 +223,12 @@ def test_backtest_predictions_are_stored_not_scored_again(spark, sf001, monkeypa
 
 def test_training_rows_are_dealt_over_many_tasks(spark):
     assert sized(spark.range(200_000), 200_000).rdd.getNumPartitions() == 8
+
+
+def test_partitioned_writes_keep_files_open_instead_of_sorting(spark, workdir, monkeypatch):
+    setting, seen, save = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.save
+    monkeypatch.setattr(DataFrameWriter, "save", lambda self, *a, **k: (seen.append(spark.conf.get(setting)), save(self, *a, **k)))
+    before, rows = spark.conf.get(setting), spark.range(1000).select("id", (F.col("id") % 50).alias("part"))
+    replace_partitions(rows, os.path.join(workdir, "t"), "part")
+    assert int(seen[0]) > 0 and spark.conf.get(setting) == before
+    assert spark.read.parquet(os.path.join(workdir, "t")).groupBy("part").count().where("count = 20").count() == 50
