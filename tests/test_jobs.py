@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from dugout.ml.model import WinModel, fit_win_model, sized
+from dugout.ml.model import WinModel, fit_win_model, gbt, sized
 from dugout.plans import models, pipelines
 from dugout.sinks.writers import load_mapping_json, replace_partitions, write_mapping_json
 
@@ -225,6 +225,10 @@ def test_training_rows_are_dealt_over_many_tasks(spark):
     assert sized(spark.range(200_000), 200_000).rdd.getNumPartitions() == 8
 
 
+def test_trees_do_not_store_the_node_of_every_row(spark):
+    assert not gbt().getCacheNodeIds()
+
+
 def test_partitioned_writes_keep_files_open_instead_of_sorting(spark, workdir, monkeypatch):
     setting, seen, save = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.save
     monkeypatch.setattr(DataFrameWriter, "save", lambda self, *a, **k: (seen.append(spark.conf.get(setting)), save(self, *a, **k)))
