@@ -225,6 +225,11 @@ def test_training_rows_are_dealt_over_many_tasks(spark):
     assert sized(spark.range(200_000), 200_000).rdd.getNumPartitions() == 8
 
 
+def test_tasks_of_a_tree_level_grow_slower_than_the_rows(spark):
+    parts = [sized(spark.range(10), n).rdd.getNumPartitions() for n in (0, 400_000, 1_150_000, 10_000_000)]
+    assert parts == [1, 16, 16, 40]
+
+
 def test_trees_do_not_store_the_node_of_every_row(spark):
     assert not gbt().getCacheNodeIds()
 
