@@ -241,3 +241,21 @@ def test_partitioned_writes_keep_files_open_instead_of_sorting(spark, workdir, m
     replace_partitions(rows, os.path.join(workdir, "t"), "part")
     assert int(seen[0]) > 0 and spark.conf.get(setting) == before
     assert spark.read.parquet(os.path.join(workdir, "t")).groupBy("part").count().where("count = 20").count() == 50
+
+
+def test_season_merge_leaves_pitches_where_they_are(spark, sf001, monkeypatch):
+    """Also if Spark itself would not send the games; both ways give the same rows."""
+    monkeypatch.setattr(pipelines.season_ops, "SENT_GAMES", 0)
+    rows = lambda df: sorted(map(repr, df.collect()))
+    shuffled = rows(pipelines.merge_seasons_job(spark, sf001))
+    monkeypatch.undo()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        logs, pitches = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("game_logs", "pitches"))
+        plan = pipelines.season_ops.merge_seasons(logs, pitches, send_games=True)._jdf.queryExecution().toString()
+        assert "BroadcastHashJoin" in plan
+        assert rows(pipelines.merge_seasons_job(spark, sf001)) == shuffled
+        seasons = pitches.repartition(4, F.substring("game_date", 1, 4))
+        assert rows(pipelines.merge_seasons_job(spark, sf001, pitches=seasons, by_season=True)) == shuffled
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
