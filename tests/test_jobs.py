@@ -243,19 +243,27 @@ def test_partitioned_writes_keep_files_open_instead_of_sorting(spark, workdir, m
     assert spark.read.parquet(os.path.join(workdir, "t")).groupBy("part").count().where("count = 20").count() == 50
 
 
-def test_season_merge_leaves_pitches_where_they_are(spark, sf001, monkeypatch):
+def test_season_merge_leaves_pitches_where_they_are(spark, workdir, monkeypatch):
     """Also if Spark itself would not send the games; both ways give the same rows."""
-    monkeypatch.setattr(pipelines.season_ops, "SENT_GAMES", 0)
-    rows = lambda df: sorted(map(repr, df.collect()))
-    shuffled = rows(pipelines.merge_seasons_job(spark, sf001))
+    season = pipelines.season_ops
+    day = "add_months(DATE'2020-05-01', int(id % 40))"
+    given = {"date": day, "home_team": "' nyx'", "away_team": "'BOS'", "site": "'P1'"}
+    logs = spark.range(50).selectExpr(*[f"{given.get(c, 'int(id)')} AS {c}" for c in season.GAME_COLUMNS])
+    names = [c.removeprefix("pitch_") if c.endswith("_team") else c for c in season.PITCH_COLUMNS]
+    given = {"game_date": f"string({day})", "batting_team": "IF(id % 3 = 0, 'BOS', 'NYX')"}
+    pitches = spark.range(300).where("id % 40 < 30").selectExpr(*[f"{given.get(c, 'string(id)')} AS {c}" for c in names])
+    logs.write.parquet(f"{workdir}/game_logs.parquet")
+    pitches.write.parquet(f"{workdir}/pitches.parquet")
+    rows = lambda **k: sorted(map(repr, pipelines.merge_seasons_job(spark, workdir, **k).collect()))
+    monkeypatch.setattr(season, "SENT_GAMES", 0)
+    shuffled = rows()
     monkeypatch.undo()
+    assert len(shuffled) > 150 and any("game_pk=None" in r for r in shuffled)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     try:
-        logs, pitches = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("game_logs", "pitches"))
-        plan = pipelines.season_ops.merge_seasons(logs, pitches, send_games=True)._jdf.queryExecution().toString()
+        plan = season.merge_seasons(logs, pitches, send_games=True)._jdf.queryExecution().toString()
         assert "BroadcastHashJoin" in plan
-        assert rows(pipelines.merge_seasons_job(spark, sf001)) == shuffled
-        seasons = pitches.repartition(4, F.substring("game_date", 1, 4))
-        assert rows(pipelines.merge_seasons_job(spark, sf001, pitches=seasons, by_season=True)) == shuffled
+        assert rows() == shuffled
+        assert rows(pitches=pitches.repartition(4, F.substring("game_date", 1, 4)), by_season=True) == shuffled
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
