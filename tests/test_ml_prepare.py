@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dugout.ml import prepare
+from dugout.ml.model import fit_win_model
 from dugout.ml.ranking import row_numbers
 from dugout.plans import models
 from tests.oracle import assert_same, duck
@@ -43,6 +44,24 @@ def test_dictionaries_rank_sorted_values_and_map_unseen_to_minus_one(spark):
     assert sorted((r["i"], r["c"]) for r in applied.collect()) == [(1, 1.0), (2, -1.0), (3, -1.0)]
 
 
+def test_flags_that_cannot_split_rows_are_left_out(spark):
+    rows = [(1.0, None, None, 2.0, None), (1.0, 3.0, 3.0, None, None), (1.0, 3.0, 4.0, 2.0, None)]
+    train = spark.createDataFrame(rows, "always DOUBLE, some DOUBLE, alike DOUBLE, other DOUBLE, never DOUBLE")
+    assert prepare.telling_flags(train, train.columns) == ["some", "other"]
+
+
+def test_left_out_flags_do_not_change_the_model(spark, sf001, monkeypatch):
+    rows = models.feature_rows(spark, sf001).drop("season").persist()
+    settings = {"n_trees": 5, "max_depth": 4}
+    trees = lambda: fit_win_model(rows, settings, order=("game_id", "date", "park_factor"))
+    few = trees()
+    monkeypatch.setattr(prepare, "telling_flags", lambda train, columns: list(columns))
+    every = trees()
+    assert few.pipeline.stages[-1].numFeatures < every.pipeline.stages[-1].numFeatures
+    scores = [sorted(r["probability"] for r in m.score(rows).collect()) for m in (few, every)]
+    assert scores[0] == pytest.approx(scores[1], abs=1e-12)
+
+
 def test_coerce_numeric(spark):
     df = spark.createDataFrame([(" 1e3 ",), ("x",), ("NaN",)], "v STRING")
     got = [r["v"] for r in prepare.numeric_features(df, ["v"]).collect()]
