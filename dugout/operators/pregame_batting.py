@@ -21,16 +21,28 @@ def batting_so_far(pitches: DataFrame) -> DataFrame:
     of the season's pitch rows known by the end of that day.
 
     A row is known on the later of its game day and its day of loading (UTC).
-    Rows are summed by team and such day before the shuffle; the running sums
-    then see one row for each of them.
     """
-    rows = valid_pitches(pitches)
+    return so_far_from_sums(with_measures(valid_pitches(pitches)))
+
+
+def with_measures(valid: DataFrame) -> DataFrame:
+    """Adds to pitches the day on which each is ``known``, and for every measure its
+    value and whether there is one, as ``sum_`` and ``n_``."""
+    found = {f"sum_{name}": nan_to_null(c) for c, name in MEASURES.items()}
+    return valid.withColumns({"known": F.greatest("game_date", utc_date("loaded_at")), **found} | {
+        f"n_{name}": found[f"sum_{name}"].isNotNull().cast("long") for name in MEASURES.values()})
+
+
+def so_far_from_sums(rows: DataFrame) -> DataFrame:
+    """``batting_so_far`` from the rows of ``with_measures``, or sums of them.
+
+    Rows are summed by team and day before the shuffle; the running sums then see
+    one row for each of them.
+    """
     team = F.when(F.col("inning_topbot") == "Top", F.col("away_team")).when(
         F.col("inning_topbot") == "Bot", F.col("home_team"))
-    known = F.greatest("game_date", utc_date("loaded_at"))
-    days = rows.groupBy(season_of("game_date").alias("season"), team.alias("team"), known.alias("date")).agg(
-        *[f(nan_to_null(c)).alias(f"{kind}_{name}") for c, name in MEASURES.items()
-          for kind, f in (("sum", F.sum), ("n", F.count))])
+    days = rows.groupBy(season_of("game_date").alias("season"), team.alias("team"), F.col("known").alias("date")).agg(
+        *[F.sum(f"{kind}_{name}").alias(f"{kind}_{name}") for name in MEASURES.values() for kind in ("sum", "n")])
     so_far = Window.partitionBy("season", "team").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     return days.where(F.col("team").isNotNull()).select("season", "team", "date", *[
         F.try_divide(F.sum(f"sum_{m}").over(so_far), F.sum(f"n_{m}").over(so_far)).alias(m) for m in MEASURES.values()])
@@ -39,8 +51,12 @@ def batting_so_far(pitches: DataFrame) -> DataFrame:
 def pregame_batted_balls(game_logs: DataFrame, pitches: DataFrame) -> DataFrame:
     """One row per game with both teams' means before its day; NULL without
     values. Pitch rows loaded on or after that day never change it."""
+    return before_games(game_logs, batting_so_far(pitches))
+
+
+def before_games(game_logs: DataFrame, history: DataFrame) -> DataFrame:
+    """Every game with both teams' last means in ``history`` before its day."""
     found = canonical_games(game_logs).select("season", "game_id", "date", "home_team", "away_team")
-    history = batting_so_far(pitches)
     for side in ("home", "away"):
         named = history.withColumnsRenamed({"team": f"{side}_team"} | {m: f"{m}_{side}" for m in MEASURES.values()})
         found = asof_join(found, named, ("season", f"{side}_team"), "date", (),

@@ -12,6 +12,7 @@ from dugout.operators import (park_estimates, pregame_batting, schedule, schedul
                               starters, teams)
 from dugout.operators.asof import asof_join
 from dugout.operators.elo_tuning import season_losses, tune_elo
+from dugout.plans import forecasts
 from dugout.sources.tables import read_table
 from tests.oracle import assert_same, duck
 
@@ -113,6 +114,26 @@ def test_starter_is_the_first_pitch_however_often_it_was_sent(spark):
     assert (found[4, "away"]["pitcher"], found[4, "away"]["xwoba_allowed"]) == (9, None)
 
 
+def test_load_time_settles_two_first_pitches(spark):
+    at = dt.datetime(2024, 4, 9, 1)
+    rows = [(1, "2024-04-01", "Top", 1, 1, at + dt.timedelta(microseconds=m), p, 0.1 * p) for m, p in ((1, 3), (0, 5), (0, 4))]
+    rows += [(1, "2024-04-01", "Top", 1, 2, at - dt.timedelta(days=9000), 2, 0.2), (1, "2024-04-01", "Top", 2, 0, at, 1, 0.1)]
+    pitches = spark.createDataFrame(
+        rows, "game_pk BIGINT, game_date STRING, inning_topbot STRING, at_bat_number INT, pitch_number INT, "
+              "loaded_at TIMESTAMP, pitcher BIGINT, estimated_woba_using_speedangle DOUBLE")
+    assert [r["pitcher"] for r in starters.game_starts(pitches).collect()] == [4]
+
+
+def test_pitches_are_summed_once_and_without_sorting(spark, sf001):
+    pitches, logs = (read_table(spark, sf001, name) for name in ("pitches", "game_logs"))
+    sums = forecasts.pitch_sums(pitches)
+    assert "SortAggregate" not in sums._jdf.queryExecution().executedPlan().toString()
+    shown = lambda rows: sorted((tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in rows.collect()), key=str)
+    assert shown(starters.with_form(starters.starts_from_sums(sums))) == shown(starters.starter_form(pitches))
+    from_sums = pregame_batting.before_games(logs, pregame_batting.so_far_from_sums(sums))
+    assert shown(from_sums) == shown(pregame_batting.pregame_batted_balls(logs, pitches))
+
+
 def single_run(games, k, hfa):
     """Summed loss of one candidate over one season's games, one after another."""
     ratings, loss = {}, 0.0
