@@ -194,9 +194,9 @@ def parameter_search(spark: SparkSession, base: str, season: int = DEFAULT_SEASO
 
 # ---------------------------------------------------------------- backtests
 
-def _season_fit(train: DataFrame, mode: str, seed: int, n_trials: int, parallelism: int):
+def _season_fit(train: DataFrame, mode: str, seed: int, n_trials: int, parallelism: int, fits: int):
     if mode == "default":
-        return fit_win_model(train, None, seed)
+        return fit_win_model(train, {"fits": fits}, seed)
     if mode == "grid":
         return search.grid_search(train.sparkSession, train, seed, parallelism)[1]
     if mode == "search":
@@ -223,6 +223,7 @@ def walk_forward(spark: SparkSession, base: str, start: int = BACKTEST_START,
     per_season = {r["season"]: r["n"] for r in
                   rows.groupBy("season").agg(F.count(F.lit(1)).alias("n")).collect()}
     seasons = list(range(start, end + 1))
+    fits = max(1, min(season_threads, len(seasons)))
     stored = scratch_path(spark, "backtest-predictions")
 
     def run(season):
@@ -231,7 +232,7 @@ def walk_forward(spark: SparkSession, base: str, start: int = BACKTEST_START,
         if not n_train or not n_test:
             return season, n_train, n_test, None, None
         train = _trainable(rows.where(F.col("season") < season))
-        model = _season_fit(train, mode, seed, n_trials, parallelism)
+        model = _season_fit(train, mode, seed, n_trials, parallelism, fits)
         model.save(f"{model_dir}/{season}")
         scored = model.score(rows.where(F.col("season") == season),
                              keep=("game_id", "label")).withColumn("season", F.lit(season))
@@ -239,7 +240,7 @@ def walk_forward(spark: SparkSession, base: str, start: int = BACKTEST_START,
         scored.select("season", "game_id", "label", "probability", "prediction").write.parquet(path)
         return season, n_train, n_test, accuracy(spark.read.parquet(path)), path
 
-    with ThreadPoolExecutor(max_workers=max(1, season_threads)) as pool:
+    with ThreadPoolExecutor(max_workers=fits) as pool:
         results = list(pool.map(run, seasons))
     metrics = spark.createDataFrame(
         [(s, int(a), int(b), acc) for s, a, b, acc, _ in results],

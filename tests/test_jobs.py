@@ -230,6 +230,11 @@ def test_tasks_of_a_tree_level_grow_slower_than_the_rows(spark):
     assert parts == [1, 16, 16, 40]
 
 
+def test_models_fitted_side_by_side_share_the_usual_tasks(spark):
+    parts = [sized(spark.range(10), n, fits=11).rdd.getNumPartitions() for n in (10, 170_000, 1_150_000)]
+    assert parts == [1, 2, 5]
+
+
 def test_trees_do_not_store_the_node_of_every_row(spark):
     assert not gbt().getCacheNodeIds()
 
